@@ -109,8 +109,12 @@ def client_activity_features(tables: Mapping[str, DataFrame], as_of: dt.date) ->
 
     Columns: client_id, turnover_90d, turnover_180d, active_products_count,
     avg_balance, app_events_30d, app_events_90d, accepted_offers_count,
-    rejected_offers_count. Every missing value is 0.
+    rejected_offers_count. Every missing value is 0. When ``tables`` already
+    holds a ``client_activity_features`` table (written earlier in the same
+    batch for the same ``as_of``), that table is used instead of recomputing.
     """
+    if "client_activity_features" in tables:
+        return tables["client_activity_features"]
     clients = tables["bank_clients"].select("client_id")
     turnover = client_transaction_measures(
         tables["account_transactions"],

@@ -39,7 +39,12 @@ def etl_metrics_aggregation(tables: Mapping[str, DataFrame]) -> DataFrame:
     CPU and RAM take the measured value where present, else the plain one,
     averaged as stored (percent and fraction values are not rescaled).
     """
-    m = normalized_latest(_log(tables)).where(F.col("status") == "success")
+    return aggregate_run_metrics(normalized_latest(_log(tables)))
+
+
+def aggregate_run_metrics(metrics: DataFrame) -> DataFrame:
+    """``etl_metrics_aggregation`` over an already typed run-metrics table."""
+    m = metrics.where(F.col("status") == "success")
     stats = []
     for src, out in [
         ("extract_time_sec", "extract_time_sec"),
