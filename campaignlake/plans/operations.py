@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignlake.functions import safe_ratio
+from campaignlake.functions import iso_timestamp, safe_ratio
 from campaignlake.operators.pipeline_graph import TASK_PROFILES, TASKS, longest_paths, profiles_frame, task_levels
 from campaignlake.operators.runlog import latest_records, normalized_latest, recent_order, task_prefix
 
@@ -466,7 +466,7 @@ def run_report(tables: Mapping[str, DataFrame], *, p_max: int = 8) -> DataFrame:
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "task_id"))), lambda s: s["task_id"]).alias("task_order"),
         F.array_sort(F.collect_list(per_task)).alias("tasks"),
     )
-    summary = run_summary(tables, p_max=p_max)
+    summary = run_summary(tables, p_max=p_max).drop("tasks")
     return report.join(levels_arr, "dag_run_id").join(summary, "dag_run_id", "left").select(
         "dag_run_id",
         "task_loads",
@@ -479,3 +479,93 @@ def run_report(tables: Mapping[str, DataFrame], *, p_max: int = 8) -> DataFrame:
         F.round("efficiency", 6).alias("efficiency"),
         "concurrency_headroom",
     )
+
+
+# ----------------------------------------------------------- host readings
+
+
+def clamp01(used: Column, total: Column) -> Column:
+    """``used / total`` clamped to 0..1; 0 when ``total`` is not positive."""
+    return F.when(total > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), used / total))).otherwise(F.lit(0.0))
+
+
+def log_samples(log: DataFrame) -> DataFrame:
+    """Host readings carried by the run log: one per record with a parsed date.
+
+    ``host_id`` is the record's signal source; measured utilisation is a
+    percentage (total 100), planned utilisation a fraction (total 1).
+    """
+    ts = iso_timestamp(F.col("execution_date"))
+    measured_cpu = F.col("measured_cpu_utilization").isNotNull()
+    measured_ram = F.col("measured_ram_utilization").isNotNull()
+    return log.select(
+        F.coalesce(F.nullif(F.col("resource_signal_source"), F.lit("")), F.lit("unknown")).alias("host_id"),
+        ts.alias("ts"),
+        F.coalesce("measured_cpu_utilization", "planned_cpu_utilization", "cpu_utilization").alias("cpu_used"),
+        F.when(measured_cpu, 100.0).otherwise(1.0).alias("cpu_total"),
+        F.coalesce("measured_ram_utilization", "planned_ram_utilization", "ram_utilization").alias("ram_used"),
+        F.when(measured_ram, 100.0).otherwise(1.0).alias("ram_total"),
+    ).where(F.col("ts").isNotNull())
+
+
+def latest_minute_utilization(samples: DataFrame, *, lookback_minutes: int = 5) -> DataFrame:
+    """Per host: the newest per-minute mean CPU and RAM utilisation within the lookback.
+
+    ``samples``: host_id, ts, cpu_used, cpu_total, ram_used, ram_total. The
+    lookback ends at the host's newest sample.
+    """
+    per_minute = samples.groupBy("host_id", F.date_trunc("minute", "ts").alias("minute")).agg(
+        F.avg(clamp01(F.col("cpu_used"), F.col("cpu_total"))).alias("cpu_utilization"),
+        F.avg(clamp01(F.col("ram_used"), F.col("ram_total"))).alias("ram_utilization"),
+        F.count(F.lit(1)).alias("samples"),
+    )
+    newest = samples.groupBy("host_id").agg(F.max("ts").alias("now"))
+    window = per_minute.join(newest, "host_id").where(
+        F.col("minute") >= F.timestamp_add("MINUTE", F.lit(-lookback_minutes), F.date_trunc("minute", "now"))
+    )
+    latest = window.groupBy("host_id").agg(
+        F.max_by(F.struct("minute", "cpu_utilization", "ram_utilization", "samples"), "minute").alias("r")
+    )
+    return latest.select("host_id", "r.minute", "r.cpu_utilization", "r.ram_utilization", "r.samples")
+
+
+def host_utilization(tables: Mapping[str, DataFrame], *, lookback_minutes: int = 5) -> DataFrame:
+    """Latest per-minute CPU and RAM utilisation per host, from the run log's readings."""
+    return latest_minute_utilization(log_samples(_log(tables)), lookback_minutes=lookback_minutes)
+
+
+def interval_utilization(intervals: DataFrame, samples: DataFrame) -> DataFrame:
+    """Mean of per-minute mean utilisation of the samples inside each interval.
+
+    ``intervals``: dag_run_id, task_id, host_id, started_at, finished_at.
+    Each interval is exploded into its minute buckets and equi-joined with the
+    samples on (host, minute); the range predicate then keeps samples inside
+    the interval. Null when there is no sample or the interval is empty.
+    """
+    buckets = intervals.where(F.col("finished_at") > F.col("started_at")).withColumn(
+        "minute",
+        F.explode(F.sequence(F.date_trunc("minute", "started_at"), F.date_trunc("minute", "finished_at"), F.expr("INTERVAL 1 MINUTE"))),
+    )
+    s = samples.withColumn("minute", F.date_trunc("minute", "ts"))
+    inside = buckets.join(s, ["host_id", "minute"]).where(F.col("ts").between(F.col("started_at"), F.col("finished_at")))
+    per_minute = inside.groupBy("dag_run_id", "task_id", "minute").agg(
+        F.avg(clamp01(F.col("cpu_used"), F.col("cpu_total"))).alias("cpu"),
+        F.avg(clamp01(F.col("ram_used"), F.col("ram_total"))).alias("ram"),
+    )
+    means = per_minute.groupBy("dag_run_id", "task_id").agg(F.avg("cpu").alias("cpu_utilization"), F.avg("ram").alias("ram_utilization"))
+    return intervals.select("dag_run_id", "task_id").join(means, ["dag_run_id", "task_id"], "left")
+
+
+def task_runtime_utilization(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Mean CPU and RAM utilisation of the host readings inside each latest task's run interval."""
+    log = _log(tables)
+    rec = latest_records(log)
+    start = iso_timestamp(F.col("execution_date"))
+    intervals = rec.select(
+        "dag_run_id",
+        "task_id",
+        F.coalesce(F.nullif(F.col("resource_signal_source"), F.lit("")), F.lit("unknown")).alias("host_id"),
+        start.alias("started_at"),
+        F.timestamp_add("MICROSECOND", (F.coalesce("total_execution_time_sec", F.lit(0.0)) * 1e6).cast("long"), start).alias("finished_at"),
+    )
+    return interval_utilization(intervals, log_samples(log))
