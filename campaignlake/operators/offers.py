@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from campaignlake.operators.latest import best_per_key
 
-# Order of "best" offer for lending products: largest limit, then cheapest rate.
-LIMIT_THEN_RATE = (
-    F.col("limit_amount").desc_nulls_last(),
-    F.col("interest_rate").asc_nulls_first(),
-    F.col("offer_id").asc_nulls_first(),
-)
+def limit_then_rate() -> tuple[Column, ...]:
+    """Order of the "best" offer: largest limit, then cheapest rate, then lowest id."""
+    return (
+        F.col("limit_amount").desc_nulls_last(),
+        F.col("interest_rate").asc_nulls_first(),
+        F.col("offer_id").asc_nulls_first(),
+    )
 
 
 def active_offers_by_type(offers: DataFrame, products: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
@@ -28,7 +29,7 @@ def active_offers_by_type(offers: DataFrame, products: DataFrame, types: Sequenc
 
 
 def best_offer_per_type(
-    offers: DataFrame, products: DataFrame, types: Sequence[str] | None = None, order: Sequence[Column] = LIMIT_THEN_RATE
+    offers: DataFrame, products: DataFrame, types: Sequence[str] | None = None, order: Sequence[Column] | None = None
 ) -> DataFrame:
-    """One active offer per ``product_type``: the first by ``order``."""
-    return best_per_key(active_offers_by_type(offers, products, types), ["product_type"], order)
+    """One active offer per ``product_type``: the first by ``order`` (default ``limit_then_rate``)."""
+    return best_per_key(active_offers_by_type(offers, products, types), ["product_type"], order or limit_then_rate())

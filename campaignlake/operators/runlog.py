@@ -24,16 +24,18 @@ def with_task_key(log: DataFrame) -> DataFrame:
     return log.withColumn("task_id", F.coalesce(F.col("task_id"), F.lit("")))
 
 
-LATEST_ORDER = (
-    F.coalesce(F.col("metric_id"), F.lit(0)).desc(),
-    F.col("source_file").desc_nulls_last(),
-    F.col("line_no").desc_nulls_last(),
-)
+def latest_order() -> tuple[Column, ...]:
+    """Latest attempt first: highest metric id (null as 0), then the later logged line."""
+    return (
+        F.coalesce(F.col("metric_id"), F.lit(0)).desc(),
+        F.col("source_file").desc_nulls_last(),
+        F.col("line_no").desc_nulls_last(),
+    )
 
 
 def latest_records(log: DataFrame) -> DataFrame:
     """One raw record per (dag_run_id, task_id): highest metric id, then later line."""
-    return best_per_key(with_task_key(log), ["dag_run_id", "task_id"], LATEST_ORDER)
+    return best_per_key(with_task_key(log), ["dag_run_id", "task_id"], latest_order())
 
 
 def normalize_records(records: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from campaignlake.operators.activity import (
     zero_fill,
 )
 from campaignlake.operators.latest import best_per_key, latest_contact, latest_segment
-from campaignlake.operators.offers import LIMIT_THEN_RATE, active_offers_by_type, best_offer_per_type
+from campaignlake.operators.offers import active_offers_by_type, best_offer_per_type
 from campaignlake.plans.base import active_clients
 
 CREDIT_TYPES = ("credit_card", "cash_loan")
