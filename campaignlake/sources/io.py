@@ -16,9 +16,6 @@ from pyspark.sql import types as T
 
 from campaignlake.sources.schemas import SOURCE_SCHEMAS
 
-CORRUPT = "_corrupt_record"
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder (``spark.checkpoint.dir``, else the context's checkpoint dir)."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -87,23 +84,20 @@ def read_jsonl(
     ``last_files`` keeps only the last N files by name; ``dag_run_id`` keeps
     one run. Files are discovered recursively below ``path``.
     """
-    read_schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
     df = (
-        spark.read.schema(read_schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
+        spark.read.schema(schema)
+        .option("mode", "DROPMALFORMED")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", file_glob)
         .json(path)
         .withColumn("_file", F.col("_metadata.file_name"))
     )
-    df = df.where(F.col(CORRUPT).isNull())
     if last_files is not None:
         names = df.select("_file").distinct().orderBy(F.col("_file").desc()).limit(last_files)
         df = df.join(F.broadcast(names), "_file", "left_semi")
     if dag_run_id is not None:
         df = df.where(F.col("dag_run_id") == dag_run_id)
-    return df.drop(CORRUPT, "_file")
+    return df.drop("_file")
 
 
 def append_json_by_day(df: DataFrame, path: str, day: str = "day") -> str:
