@@ -104,7 +104,9 @@ def zero_fill(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(t)) for c, t in columns.items()})
 
 
-def client_activity_features(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
+def client_activity_features(
+    tables: Mapping[str, DataFrame], as_of: dt.date, clients: DataFrame | None = None
+) -> DataFrame:
     """One row of shared activity measures per ``bank_clients`` client.
 
     Columns: client_id, turnover_90d, turnover_180d, active_products_count,
@@ -112,10 +114,18 @@ def client_activity_features(tables: Mapping[str, DataFrame], as_of: dt.date) ->
     rejected_offers_count. Every missing value is 0. When ``tables`` already
     holds a ``client_activity_features`` table (written earlier in the same
     batch for the same ``as_of``), that table is used instead of recomputing.
+``clients`` (default: every ``bank_clients`` row) is the population; its
+    other columns are carried through, so a mart can start from its own
+    client filter without joining the features back.
     """
     if "client_activity_features" in tables:
-        return tables["client_activity_features"]
-    clients = tables["bank_clients"].select("client_id")
+        stored = tables["client_activity_features"]
+        return stored if clients is None else clients.join(stored, "client_id", "left")
+    extra: list[str] = []
+    if clients is None:
+        clients = tables["bank_clients"].select("client_id")
+    else:
+        extra = [c for c in clients.columns if c != "client_id"]
     turnover = client_transaction_measures(
         tables["account_transactions"],
         tables["client_products"],
@@ -151,6 +161,7 @@ def client_activity_features(tables: Mapping[str, DataFrame], as_of: dt.date) ->
     )
     return out.select(
         "client_id",
+        *extra,
         "turnover_90d",
         "turnover_180d",
         "active_products_count",

@@ -155,8 +155,8 @@ def deposit_campaign_target_audience(tables: Mapping[str, DataFrame], *, as_of:
         + tier(F.col("salary_transactions_count"), [(4, 2), (2, 1)], 0)
         + tier(F.col("deposit_views"), [(5, 2), (2, 1)], 0)
     ).cast("int")
-    offer_id = offer.select("offer_id").scalar()
-    min_income = offer.select("min_income").scalar()
+    chosen = offer.select(F.struct("offer_id", "min_income")).scalar()
+    offer_id, min_income = chosen["offer_id"], chosen["min_income"]
     return out.where(offer_id.isNotNull()).select(
         "client_id",
         "full_name",
@@ -209,7 +209,8 @@ def insurance_cross_sell_audience(tables: Mapping[str, DataFrame], *, as_of: dt.
         clients.join(spend, "client_id", "left").join(app, "client_id", "left"),
         {"lifestyle_spending_amount": "double", "insurance_screen_views": "bigint"},
     )
-    offer_id = offer.select("offer_id").scalar()
+    chosen = offer.select(F.struct("offer_id", "offer_name")).scalar()
+    offer_id = chosen["offer_id"]
     score = (
         tier(F.col("insurance_screen_views"), [(5, 3), (2, 2)], 1)
         + tier(F.col("lifestyle_spending_amount"), [(40000, 3), (15000, 2)], 1)
@@ -218,7 +219,7 @@ def insurance_cross_sell_audience(tables: Mapping[str, DataFrame], *, as_of: dt.
         "client_id",
         "full_name",
         offer_id.alias("offer_id"),
-        offer.select("offer_name").scalar().alias("offer_name"),
+        chosen["offer_name"].alias("offer_name"),
         "insurance_screen_views",
         "lifestyle_spending_amount",
         score.alias("insurance_score"),
@@ -306,8 +307,8 @@ def retention_inactive_clients(tables: Mapping[str, DataFrame], *, as_of: dt.dat
         .orderBy(F.col("offer_id").asc_nulls_last())
         .limit(1)
     )
-    offer_id = offer.select("offer_id").scalar()
-    offer_name = offer.select("offer_name").scalar()
+    chosen = offer.select(F.struct("offer_id", "offer_name")).scalar()
+    offer_id, offer_name = chosen["offer_id"], chosen["offer_name"]
     return idle.join(
         holding.select(
             "client_id",

@@ -56,12 +56,10 @@ def client_profile_scoring(tables: Mapping[str, DataFrame], *, as_of: dt.date) -
     holdings (4->2, 2->1) + 30-day app events (20->2, 8->1) + 1 when accepted
     offers outnumber rejected ones.
     """
-    features = _client_activity_features(tables, as_of)
+    features = _client_activity_features(tables, as_of, active_clients(tables, "person_code", "full_name"))
     contact = latest_contact(tables["client_contacts"]).select("client_id", "preferred_channel")
     out = (
-        active_clients(tables, "person_code", "full_name")
-        .join(features, "client_id", "left")
-        .join(newest_segment_name(tables), "client_id", "left")
+        features.join(newest_segment_name(tables), "client_id", "left")
         .join(contact, "client_id", "left")
     )
     score = (
@@ -224,8 +222,7 @@ def high_value_clients_top1000(tables: Mapping[str, DataFrame], *, as_of: dt.dat
     holdings + 0.7 * accepted offers + 90-day app events/20. Ordered by value,
     turnover (both descending) and client id; planned as a distributed top-k.
     """
-    features = _client_activity_features(tables, as_of)
-    out = active_clients(tables, "full_name").join(features, "client_id", "left")
+    out = _client_activity_features(tables, as_of, active_clients(tables, "full_name"))
     value = (
         F.col("turnover_180d") / 100000.0
         + F.col("avg_balance") / 50000.0

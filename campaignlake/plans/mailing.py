@@ -69,9 +69,8 @@ def mailing_base(tables: Mapping[str, DataFrame], *, as_of: dt.date) -> DataFram
     winner = links.orderBy("priority", "offer_id", "campaign_id").limit(1).join(
         tables["offers"].where(F.col("is_active")).select("offer_id", "offer_name"), "offer_id"
     )
-    campaign_id = winner.select("campaign_id").scalar()
-    offer_id = winner.select("offer_id").scalar()
-    offer_name = winner.select("offer_name").scalar()
+    chosen = winner.select(F.struct("campaign_id", "offer_id", "offer_name")).scalar()
+    campaign_id, offer_id, offer_name = chosen["campaign_id"], chosen["offer_id"], chosen["offer_name"]
     score = client_profile_scoring(tables, as_of=as_of).select("client_id", "final_score")
     contact = latest_contact(tables["client_contacts"]).select("client_id", "phone", "email", "preferred_channel", "is_verified")
     seg = F.col("segment_name")
