@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaignlake.operators.joins import bounded_broadcast
 from campaignlake.functions import days_ago, tier
 from campaignlake.operators.activity import (
     SUCCESS,
@@ -77,7 +78,7 @@ def credit_campaign_target_audience(tables: Mapping[str, DataFrame], *, as_of: d
         since=days_ago(as_of, 90),
     )
     contact = latest_contact(tables["client_contacts"]).select("client_id", "phone", "email")
-    best = F.broadcast(
+    best = bounded_broadcast(
         best_offer_per_type(tables["offers"], tables["products"], CREDIT_TYPES).select(
             "product_type", "offer_id", "offer_name"
         )
@@ -300,7 +301,7 @@ def retention_inactive_clients(tables: Mapping[str, DataFrame], *, as_of: dt.dat
         tables["client_products"].where(F.col("status") == "active"),
         ["client_id"],
         [F.coalesce("last_activity_date", "open_date").desc_nulls_last(), F.col("client_product_id").desc_nulls_last()],
-    ).join(F.broadcast(tables["products"].select("product_id", "product_name", "product_type")), "product_id", "left")
+    ).join(bounded_broadcast(tables["products"].select("product_id", "product_name", "product_type")), "product_id", "left")
     offer = (
         tables["offers"]
         .where(F.col("is_active") & F.lower("offer_name").contains("retention"))

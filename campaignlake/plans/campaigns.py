@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaignlake.operators.joins import bounded_broadcast
 from campaignlake.functions import safe_ratio
 
 # Delivery status ids: 1 success, 2 failed, 3 pending, 4 blocked, 5 invalid_contact.
@@ -138,7 +139,7 @@ def product_conversion_analysis(tables: Mapping[str, DataFrame]) -> DataFrame:
         tables["mailing_events"].where(F.col("event_type") == "opened").select("client_offer_id").distinct()
         .withColumn("opened", F.lit(1))
     )
-    dims = F.broadcast(
+    dims = bounded_broadcast(
         tables["offers"].select("offer_id", "product_id").join(tables["products"].select("product_id", "product_type"), "product_id")
     )
     rows = (

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaignlake.operators.joins import bounded_broadcast
 from campaignlake.functions import days_ago, tier
 from campaignlake.operators.activity import (
     SUCCESS,
@@ -156,7 +157,7 @@ def app_behavior_offer_recommendation(tables: Mapping[str, DataFrame], *, as_of:
     mapping = F.lit("credit_card")
     for screen, ptype in reversed(list(SCREEN_PRODUCT_TYPE.items())):
         mapping = F.when(F.col("screen_name") == screen, F.lit(ptype)).otherwise(mapping)
-    best = F.broadcast(
+    best = bounded_broadcast(
         best_offer_per_type(tables["offers"], tables["products"]).select(
             F.col("product_type").alias("recommended_product_type"), "offer_id", "offer_name"
         )

@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campaignlake.operators.joins import bounded_broadcast
 from campaignlake.operators.latest import latest_contact
 from campaignlake.plans.audiences import newest_segment_name
 from campaignlake.plans.base import active_clients
@@ -226,7 +227,7 @@ def candidate_audience(
         .select("campaign_id")
         .withColumn("k", F.explode(F.sequence(F.lit(1), (F.floor(_draw(seed, "links", F.col("campaign_id")) * 10) + 3).cast("int"))))
         .withColumn("offer_no", (F.floor(_draw(seed, "link_offer", F.col("campaign_id"), F.col("k")) * n_offers) + 1).cast("int"))
-        .join(F.broadcast(numbered), "offer_no")
+        .join(bounded_broadcast(numbered), "offer_no")
         .select("campaign_id", "offer_id")
         .distinct()
     )
@@ -242,7 +243,7 @@ def candidate_audience(
         .select("client_id")
         .withColumn("k", F.explode(F.sequence(F.lit(1), (F.floor(_draw(seed, "n_cand", F.col("client_id")) * 3) + 1).cast("int"))))
         .withColumn("link_no", (F.floor(_draw(seed, "pair", F.col("client_id"), F.col("k")) * n_links) + 1).cast("int"))
-        .join(F.broadcast(link_no), "link_no")
+        .join(bounded_broadcast(link_no), "link_no")
         .join(segments, "client_id", "left")
     )
     key = (F.col("client_id"), F.col("k"))

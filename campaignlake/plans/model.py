@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaignlake.operators.joins import bounded_broadcast
 from campaignlake.operators.activity import client_activity_features
 
 OPEN_STATUSES = ("prepared", "sent", "delivered", "opened")
@@ -42,7 +43,7 @@ CATEGORICAL = ("channel", "product_type")
 def assignment_features(tables: Mapping[str, DataFrame], *, as_of: dt.date) -> DataFrame:
     """One feature row per assignment, with ``label`` (1 accepted, 0 rejected, null open)."""
     feats = client_activity_features(tables, as_of)
-    types = F.broadcast(
+    types = bounded_broadcast(
         tables["offers"].select("offer_id", "product_id").join(tables["products"].select("product_id", "product_type"), "product_id")
     )
     status = F.col("offer_status")

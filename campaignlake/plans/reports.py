@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaignlake.operators.joins import bounded_broadcast
 from campaignlake.operators.activity import SUCCESS, unique_app_events, unique_transactions
 from campaignlake.plans.audiences import newest_segment_name
 from campaignlake.sources.schemas import SOURCE_TABLES
@@ -53,7 +54,7 @@ def flat_mailing_base(tables: Mapping[str, DataFrame]) -> DataFrame:
         .where(status.isNull() | ~status.isin("expired", "rejected"))
         .select("client_offer_id", "client_id", "offer_id", "offer_status", "channel")
         .join(clients, "client_id")
-        .join(F.broadcast(offers), "offer_id")
+        .join(bounded_broadcast(offers), "offer_id")
         .join(newest_segment_name(tables).withColumnRenamed("segment_name", "client_segment"), "client_id", "left")
         .select(
             "client_offer_id",
@@ -152,7 +153,7 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def contactable_offers(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Active clients' open assignments of active offers, joined to every contact and segment row."""
     clients = tables["bank_clients"].where(F.col("is_active")).select("client_id", "person_code", "full_name")
-    offers = F.broadcast(tables["offers"].where(F.col("is_active")).select("offer_id", "offer_name"))
+    offers = bounded_broadcast(tables["offers"].where(F.col("is_active")).select("offer_id", "offer_name"))
     assignments = (
         tables["client_offers"]
         .where(F.col("offer_status").isin("prepared", "sent", "delivered", "opened"))
@@ -169,7 +170,7 @@ def contactable_offers(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def offers_per_campaign(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Assignments per campaign name (campaigns sharing a name count together), most first."""
-    campaigns = F.broadcast(tables["campaigns"].select("campaign_id", "campaign_name"))
+    campaigns = bounded_broadcast(tables["campaigns"].select("campaign_id", "campaign_name"))
     per_campaign = tables["client_offers"].groupBy("campaign_id").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_campaign.join(campaigns, "campaign_id")

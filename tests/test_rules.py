@@ -204,3 +204,78 @@ def test_critical_path_of_fixed_graph(spark):
     ] + [{"metric_id": 99, "task_id": "other", "dag_run_id": "empty", "total_execution_time_sec": 50.0, "source_file": "f", "line_no": 99}]
     got = {r["dag_run_id"]: r["critical_path_sec"] for r in operations.critical_path(bank(spark, etl_task_metrics=rows)).collect()}
     assert got == {"r": 10.0 + 20.0 + 5.0 + 3.0 + 2.0, "empty": 0.0}
+
+
+PRODUCTS = [
+    {"product_id": 10, "product_type": "credit_card", "product_name": "card", "product_category": "daily", "is_active": True},
+    {"product_id": 11, "product_type": "cash_loan", "product_name": "loan", "product_category": "lending", "is_active": True},
+    {"product_id": 12, "product_type": "deposit", "product_name": "dep", "product_category": "investment", "is_active": False},
+]
+
+
+def offer(oid, pid, limit, rate=0.1, active=True, name=None):
+    return {"offer_id": oid, "product_id": pid, "offer_name": name or f"offer {oid}", "limit_amount": limit,
+            "interest_rate": rate, "is_active": active}
+
+
+def test_credit_audience_pairs_each_credit_type(spark):
+    offers = [offer(1, 10, 1000.0), offer(2, 10, 5000.0), offer(3, 11, None), offer(4, 11, 100.0, rate=0.2), offer(5, 11, 100.0, rate=0.1)]
+    t = bank(spark, bank_clients=[CLIENT], products=PRODUCTS, offers=offers)
+    got = sorted(r["offer_id"] for r in audiences.credit_campaign_target_audience(t, as_of=AS_OF).collect())
+    assert got == [2, 5]
+
+
+def test_credit_holder_is_excluded(spark):
+    t = bank(spark, bank_clients=[CLIENT], products=PRODUCTS, offers=[offer(1, 10, 1.0)], client_products=[holding(100, product_id=11)])
+    assert audiences.credit_campaign_target_audience(t, as_of=AS_OF).count() == 0
+
+
+def test_deposit_audience_needs_an_offer(spark):
+    hold = [holding(100, product_id=10, balance=60000.0)]
+    t = bank(spark, bank_clients=[CLIENT], products=PRODUCTS, client_products=hold)
+    assert audiences.deposit_campaign_target_audience(t, as_of=AS_OF).count() == 0
+    # The product's own flag is not checked, only the offer's.
+    t = bank(spark, bank_clients=[CLIENT], products=PRODUCTS, client_products=hold,
+             offers=[offer(8, 12, 1.0, rate=0.05), offer(9, 12, 1.0, rate=0.07), offer(7, 12, 1.0, rate=None)])
+    rows = audiences.deposit_campaign_target_audience(t, as_of=AS_OF).collect()
+    assert [(r["offer_id"], r["channel"], r["deposit_score"]) for r in rows] == [(9, "email", 1)]
+
+
+def test_top_screen_ties_and_null_screen(spark):
+    def click(i, c, screen, offset=-1):
+        return {"app_event_id": i, "client_id": c, "event_time": ts(offset), "screen_name": screen, "action_name": "view", "session_id": "s"}
+
+    clicks = [click(1, 1, "loans_screen"), click(2, 1, "deposits_screen"), click(3, 2, None), click(4, 2, "cards_screen"),
+              click(5, 3, "Loans_Screen"), click(6, 3, "Loans_Screen"), click(6, 3, "Loans_Screen"), click(7, 4, "loans_screen", -31)]
+    t = bank(spark, app_clickstream=clicks, products=PRODUCTS, offers=[offer(1, 10, 1.0), offer(3, 11, 2.0)])
+    got = {r["client_id"]: (r["top_screen_name"], r["top_screen_views"], r["recommended_product_type"], r["offer_id"])
+           for r in clients.app_behavior_offer_recommendation(t, as_of=AS_OF).collect()}
+    assert got == {
+        1: ("deposits_screen", 1, "deposit", None),
+        2: (None, 1, "credit_card", 1),
+        3: ("Loans_Screen", 2, "credit_card", 1),
+    }
+
+
+def test_retention_offer_and_last_holding(spark):
+    offers = [offer(9, 10, 1.0, name="Spring RETENTION push"), offer(4, 10, 1.0, name="retention old", active=False), offer(12, 10, 1.0, name="x retention")]
+    hold = [holding(100, product_id=10, last_activity_date=day(-400)), holding(101, product_id=11, open_date=day(-300)),
+            holding(102, product_id=11, status="closed", last_activity_date=day(-1))]
+    t = bank(spark, bank_clients=[CLIENT], products=PRODUCTS, offers=offers, client_products=hold,
+             account_transactions=[tx(1, 102, 5.0, -100, status="failed")])
+    row = audiences.retention_inactive_clients(t, as_of=AS_OF).collect()[0]
+    assert (row["offer_id"], row["offer_name"]) == (9, "Spring RETENTION push")
+    assert (row["last_transaction_date"], row["last_active_product_type"]) == (day(-100), "cash_loan")
+
+
+def test_flat_base_keeps_null_status_and_drops_closed(spark):
+    from campaignlake.plans import reports
+
+    rows = [{"client_offer_id": i, "client_id": 1, "offer_id": 1, "campaign_id": 5, "offer_status": s, "channel": "sms"}
+            for i, s in enumerate([None, "expired", "rejected", "sent", "accepted"])]
+    t = bank(spark, bank_clients=[CLIENT], products=PRODUCTS, offers=[offer(1, 10, 1.0)], client_offers=rows)
+    assert sorted(r["client_offer_id"] for r in reports.flat_mailing_base(t).collect()) == [0, 3, 4]
+    conv = reports.offer_conversion(t).collect()[0]
+    assert (conv["accepted"], conv["sent"], conv["offer_conversion"]) == (1, 1, 1.0)
+    empty = bank(spark)
+    assert [tuple(r) for r in reports.offer_conversion(empty).collect()] == [(0, 0, 0.0)]
