@@ -4,14 +4,17 @@ Skew: one holding may carry a large share of all transactions and one client a
 large share of app events. Every measure is therefore aggregated first at the
 finest key (holding for transactions, client for events) with partial
 (map-side) aggregation, and only the one-row-per-key result is joined onward.
-Repeated rows (same ``transaction_id`` / ``app_event_id``) are removed by a
-shuffle on that id, which is uniformly distributed.
+Repeated rows (same ``transaction_id`` / ``app_event_id``) are exact copies,
+so they are removed after projecting only what a measure needs: a
+``distinct`` over the id and fixed-width measure columns, which Spark plans
+as a key-only hash aggregate (no sort), shuffled on a uniformly distributed
+id.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,20 +24,23 @@ from campaignlake.functions import days_ago
 SUCCESS = "successful"
 
 
-def unique_transactions(transactions: DataFrame, since: Column | None = None) -> DataFrame:
+def unique_transactions(transactions: DataFrame, since: Column | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """Transactions with repeated ``transaction_id`` rows counted once.
 
-    ``since`` (a timestamp column expression) filters before the de-duplication
-    so the cut reaches the Parquet scan and less data is shuffled.
+    ``since`` (a timestamp column expression) filters before the
+    de-duplication so the cut reaches the Parquet scan and less data is
+    shuffled; ``columns`` (``transaction_id`` is added) projects first.
     """
     df = transactions if since is None else transactions.where(F.col("transaction_date") >= since)
-    return df.dropDuplicates(["transaction_id"])
+    cols = ["transaction_id", *[c for c in (columns or df.columns) if c != "transaction_id"]]
+    return df.select(*cols).distinct()
 
 
-def unique_app_events(clicks: DataFrame, since: Column | None = None) -> DataFrame:
-    """App events with repeated ``app_event_id`` rows counted once."""
+def unique_app_events(clicks: DataFrame, since: Column | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+    """App events with repeated ``app_event_id`` rows counted once (see ``unique_transactions``)."""
     df = clicks if since is None else clicks.where(F.col("event_time") >= since)
-    return df.dropDuplicates(["app_event_id"])
+    cols = ["app_event_id", *[c for c in (columns or df.columns) if c != "app_event_id"]]
+    return df.select(*cols).distinct()
 
 
 _COMBINE = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
@@ -55,9 +61,12 @@ def client_transaction_measures(
     holdings and rolls it up per ``client_id``. Transactions of unknown holdings
     drop out. Returns ``client_id`` plus the measure columns.
     """
-    tx = unique_transactions(transactions, since)
+    df = transactions if since is None else transactions.where(F.col("transaction_date") >= since)
+    # Measures are evaluated per row before de-duplication (copies are identical),
+    # so the distinct runs over fixed-width columns only.
+    tx = df.select("transaction_id", "client_product_id", *[expr.alias(name) for name, (_, expr) in measures.items()]).distinct()
     per_holding = tx.groupBy("client_product_id").agg(
-        *[_COMBINE[kind](expr).alias(name) for name, (kind, expr) in measures.items()]
+        *[_COMBINE[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()]
     )
     owners = holdings.select("client_product_id", "client_id").where(F.col("client_id").isNotNull())
     return (
@@ -78,8 +87,9 @@ def turnover_measures(as_of: dt.date, windows: Mapping[str, int]) -> dict[str, t
 
 def client_app_counts(clicks: DataFrame, counts: Mapping[str, Column], since: Column | None = None) -> DataFrame:
     """Per ``client_id``, the number of unique events matching each condition."""
-    ev = unique_app_events(clicks, since)
-    return ev.groupBy("client_id").agg(*[F.count_if(cond).alias(name) for name, cond in counts.items()])
+    df = clicks if since is None else clicks.where(F.col("event_time") >= since)
+    ev = df.select("app_event_id", "client_id", *[F.coalesce(cond, F.lit(False)).alias(name) for name, cond in counts.items()]).distinct()
+    return ev.groupBy("client_id").agg(*[F.count_if(F.col(name)).alias(name) for name in counts])
 
 
 def holding_summary(holdings: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def campaign_event_funnel(tables: Mapping[str, DataFrame]) -> DataFrame:
     three events counts three times). Computed from per-assignment event
     counts: an assignment contributes ``max(events, 1)`` joined rows."""
     types = ("delivered", "opened", "clicked", "failed")
-    ev = tables["mailing_events"].dropDuplicates(["event_id"])
+    ev = tables["mailing_events"].select("event_id", "client_offer_id", "event_type").distinct()
     counts = ev.groupBy("client_offer_id").agg(
         F.count(F.lit(1)).alias("n_events"), *[F.count_if(F.col("event_type") == t).alias(f"n_{t}") for t in types]
     )
@@ -164,9 +164,7 @@ def delivery_failure_analysis(
     and unknown ids included). Codes are kept as stored; null becomes
     ``NO_ERROR_CODE``.
     """
-    ev = tables["mailing_events"].dropDuplicates(["event_id"]).select(
-        "client_offer_id", "event_type", "delivery_status_id", "error_code"
-    )
+    ev = tables["mailing_events"].select("event_id", "client_offer_id", "event_type", "delivery_status_id", "error_code").distinct()
     rows = ev.join(tables["client_offers"].select("client_offer_id", "channel"), "client_offer_id")
     failed = (F.col("event_type") == "failed") | ~F.coalesce(F.col("delivery_status_id") == SUCCESS_STATUS_ID, F.lit(False))
     grouped = rows.groupBy("channel", F.coalesce(F.col("error_code"), F.lit("NO_ERROR_CODE")).alias("error_code")).agg(

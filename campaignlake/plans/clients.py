@@ -90,7 +90,7 @@ def assignment_event_counts(mailing_events: DataFrame, event_types) -> DataFrame
     Repeated ``event_id`` rows count once. Aggregating events before joining
     them to assignments keeps the join one-to-one.
     """
-    ev = mailing_events.dropDuplicates(["event_id"])
+    ev = mailing_events.select("event_id", "client_offer_id", "event_type").distinct()
     return ev.groupBy("client_offer_id").agg(
         F.count(F.lit(1)).alias("n_events"),
         *[F.count_if(F.col("event_type") == t).alias(f"n_{t}") for t in event_types],
@@ -149,7 +149,7 @@ def client_best_channel(tables: Mapping[str, DataFrame], *, sent_event: str = "s
 def app_behavior_offer_recommendation(tables: Mapping[str, DataFrame], *, as_of: dt.date, days: int = 30) -> DataFrame:
     """Per app user, the offer matching the screen viewed most in the last ``days`` days."""
     views = (
-        unique_app_events(tables["app_clickstream"], since=days_ago(as_of, days))
+        unique_app_events(tables["app_clickstream"], since=days_ago(as_of, days), columns=["client_id", "screen_name"])
         .groupBy("client_id", "screen_name")
         .agg(F.count(F.lit(1)).alias("views"))
     )
@@ -181,8 +181,10 @@ def transaction_behavior_segmentation(tables: Mapping[str, DataFrame], *, as_of:
     The measures are aggregated per (holding, merchant category) first, so the
     distinct-category count needs no per-client set of transactions.
     """
-    tx = unique_transactions(tables["account_transactions"], since=days_ago(as_of, days)).where(
-        F.col("status") == SUCCESS
+    tx = unique_transactions(
+        tables["account_transactions"].where(F.col("status") == SUCCESS),
+        since=days_ago(as_of, days),
+        columns=["client_product_id", "merchant_category", "amount"],
     )
     per_holding = tx.groupBy("client_product_id", "merchant_category").agg(
         F.sum("amount").alias("s"), F.count("amount").alias("n_amount"), F.count(F.lit(1)).alias("n")

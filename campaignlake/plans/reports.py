@@ -119,8 +119,8 @@ def delivery_errors(tables: Mapping[str, DataFrame]) -> DataFrame:
     return (
         tables["mailing_events"]
         .where(F.col("delivery_status_id") == FAILED_STATUS_ID)
-        .dropDuplicates(["event_id"])
-        .select(code.alias("error_code"))
+        .select("event_id", code.alias("error_code"))
+        .distinct()
         .where(F.col("error_code") != "")
         .groupBy("error_code")
         .agg(F.count(F.lit(1)).alias("errors_count"))
@@ -182,7 +182,7 @@ def offers_per_campaign(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def top_app_users(tables: Mapping[str, DataFrame], *, top_n: int = 20) -> DataFrame:
     """The ``top_n`` known clients with the most app events of all time."""
-    counts = unique_app_events(tables["app_clickstream"]).groupBy("client_id").agg(F.count(F.lit(1)).alias("app_events_count"))
+    counts = unique_app_events(tables["app_clickstream"], columns=["client_id"]).groupBy("client_id").agg(F.count(F.lit(1)).alias("app_events_count"))
     return (
         counts.join(tables["bank_clients"].select("client_id", "full_name"), "client_id")
         .select("client_id", "full_name", "app_events_count")
@@ -193,7 +193,9 @@ def top_app_users(tables: Mapping[str, DataFrame], *, top_n: int = 20) -> DataFr
 
 def top_spenders(tables: Mapping[str, DataFrame], *, top_n: int = 20) -> DataFrame:
     """The ``top_n`` known clients by all-time successful amount."""
-    tx = unique_transactions(tables["account_transactions"]).where(F.col("status") == SUCCESS)
+    tx = unique_transactions(
+        tables["account_transactions"].where(F.col("status") == SUCCESS), columns=["client_product_id", "amount"]
+    )
     per_holding = tx.groupBy("client_product_id").agg(F.sum("amount").alias("s"), F.count(F.lit(1)).alias("n"))
     per_client = (
         per_holding.join(tables["client_products"].select("client_product_id", "client_id"), "client_product_id")
