@@ -119,3 +119,32 @@ def register_table(spark: SparkSession, name: str, path: str, *, persistent: boo
     df = spark.read.parquet(path)
     df.createOrReplaceTempView(name)
     return df
+
+
+NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def repair_parquet_types(spark: SparkSession, src: str, table: str, out: str) -> str:
+    """Rewrite a table's Parquet files so column types match its declared schema.
+
+    Nanosecond timestamps (which Spark otherwise refuses) are read as
+    integers and turned into zone-less microsecond timestamps; every other
+    column is conformed by name (``conform_table``). The result goes to a
+    new path ``out``; ``src`` is never overwritten.
+    """
+    schema = SOURCE_SCHEMAS[table]
+    previous = spark.conf.get(NANOS_AS_LONG, "false")
+    spark.conf.set(NANOS_AS_LONG, "true")
+    try:
+        raw = spark.read.parquet(src)
+        types = dict(raw.dtypes)
+        fixed = raw
+        for f in schema.fields:
+            if isinstance(f.dataType, T.TimestampNTZType) and types.get(f.name) == "bigint":
+                micros = F.floor(F.col(f.name) / 1000).cast("long")
+                fixed = fixed.withColumn(f.name, F.timestamp_add("MICROSECOND", micros, F.lit(EPOCH_NTZ).cast("timestamp_ntz")))
+        write_parquet(conform_table(fixed, table), out)
+    finally:
+        spark.conf.set(NANOS_AS_LONG, previous)
+    return out

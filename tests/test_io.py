@@ -81,3 +81,28 @@ def test_iso_timestamp_forms(spark):
     for text, expected in cases.items():
         assert got[text] == expected, text
     assert got[None] is None
+
+
+def test_repair_nanosecond_timestamps(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from campaignlake.sources.io import repair_parquet_types
+
+    stamp = dt.datetime(2025, 5, 1, 10, 30, 15, 123456)
+    table = pa.table(
+        {
+            "event_id": pa.array([1, 2], pa.int32()),
+            "client_offer_id": pa.array([7, 8], pa.int64()),
+            "event_type": ["sent", "opened"],
+            "event_time": pa.array([stamp, None], pa.timestamp("ns")),
+        }
+    )
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    pq.write_table(table, os.path.join(src, "part.parquet"))
+    out = repair_parquet_types(spark, src, "mailing_events", os.path.join(scratch, "out"))
+    back = spark.read.parquet(out)
+    assert dict(back.dtypes)["event_time"] == "timestamp_ntz" and dict(back.dtypes)["event_id"] == "bigint"
+    assert sorted(r["event_time"] for r in back.collect() if r["event_time"]) == [stamp]
+    assert back.columns == [f.name for f in SOURCE_SCHEMAS["mailing_events"].fields]
