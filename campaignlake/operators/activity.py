@@ -47,28 +47,58 @@ _COMBINE = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _ROLLUP = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 
 
+ROLLUP = "holding_day_activity"
+
+
+def holding_day_activity(transactions: DataFrame, since: Column | None = None) -> DataFrame:
+    """De-duplicated transactions rolled up per holding, day, status, type and category.
+
+    Columns: client_product_id, transaction_date (midnight of the day, so
+    day-window filters apply unchanged), status, transaction_type,
+    merchant_category, amount (sum), amount_n (non-null amounts) and n (rows).
+    Every windowed measure of the marts is day-granular, so they can be
+    computed from this table instead of the raw transactions; a batch writes
+    it once and every mart reads it.
+    """
+    keys = ["client_product_id", "status", "transaction_type", "merchant_category"]
+    tx = unique_transactions(transactions, since, columns=[*keys, "transaction_date", "amount"])
+    return tx.groupBy(*keys, F.to_date("transaction_date").cast("timestamp_ntz").alias("transaction_date")).agg(
+        F.sum("amount").alias("amount"), F.count("amount").alias("amount_n"), F.count(F.lit(1)).alias("n")
+    )
+
+
 def client_transaction_measures(
-    transactions: DataFrame,
-    holdings: DataFrame,
+    tables: Mapping[str, DataFrame],
     measures: Mapping[str, tuple[str, Column]],
     since: Column | None = None,
 ) -> DataFrame:
     """Aggregate transactions per client through their holdings.
 
     ``measures`` maps an output name to ``(kind, expr)`` with kind ``sum``,
-    ``count`` (non-null values), ``max`` or ``min``. Step one aggregates per
-    ``client_product_id``; step two joins the one-row-per-holding result to the
-    holdings and rolls it up per ``client_id``. Transactions of unknown holdings
-    drop out. Returns ``client_id`` plus the measure columns.
+    ``count`` (non-null values), ``max`` or ``min``; ``expr`` may use
+    transaction_date, status, transaction_type, merchant_category and amount.
+    Step one aggregates per ``client_product_id``; step two joins the
+    one-row-per-holding result to the holdings and rolls it up per
+    ``client_id``. Transactions of unknown holdings drop out. When ``tables``
+    holds a ``holding_day_activity`` rollup it is used instead of the raw
+    transactions. Returns ``client_id`` plus the measure columns.
     """
-    df = transactions if since is None else transactions.where(F.col("transaction_date") >= since)
-    # Measures are evaluated per row before de-duplication (copies are identical),
-    # so the distinct runs over fixed-width columns only.
-    tx = df.select("transaction_id", "client_product_id", *[expr.alias(name) for name, (_, expr) in measures.items()]).distinct()
-    per_holding = tx.groupBy("client_product_id").agg(
-        *[_COMBINE[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()]
-    )
-    owners = holdings.select("client_product_id", "client_id").where(F.col("client_id").isNotNull())
+    if ROLLUP in tables:
+        df = tables[ROLLUP] if since is None else tables[ROLLUP].where(F.col("transaction_date") >= since)
+        roll = {"sum": lambda e: F.sum(e), "count": lambda e: F.sum(F.when(e.isNotNull(), F.col("n"))), "max": F.max, "min": F.min}
+        per_holding = df.groupBy("client_product_id").agg(*[roll[kind](expr).alias(name) for name, (kind, expr) in measures.items()])
+    else:
+        df = tables["account_transactions"]
+        df = df if since is None else df.where(F.col("transaction_date") >= since)
+        rows = df.select("transaction_id", "client_product_id", *[expr.alias(name) for name, (_, expr) in measures.items()])
+        if any(kind in ("sum", "count") for kind, _ in measures.values()):
+            # Measures are evaluated per row before de-duplication (copies are identical),
+            # so the distinct runs over fixed-width columns only; max and min need none.
+            rows = rows.distinct()
+        per_holding = rows.groupBy("client_product_id").agg(
+            *[_COMBINE[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()]
+        )
+    owners = tables["client_products"].select("client_product_id", "client_id").where(F.col("client_id").isNotNull())
     return (
         per_holding.join(owners, "client_product_id")
         .groupBy("client_id")
@@ -137,8 +167,7 @@ def client_activity_features(
     else:
         extra = [c for c in clients.columns if c != "client_id"]
     turnover = client_transaction_measures(
-        tables["account_transactions"],
-        tables["client_products"],
+        tables,
         turnover_measures(as_of, {"turnover_90d": 90, "turnover_180d": 180}),
         since=days_ago(as_of, 180),
     )

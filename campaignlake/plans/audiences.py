@@ -67,8 +67,7 @@ def credit_campaign_target_audience(tables: Mapping[str, DataFrame], *, as_of: d
         clients_holding(tables, CREDIT_TYPES), "client_id", "left_anti"
     )
     turnover = client_transaction_measures(
-        tables["account_transactions"],
-        tables["client_products"],
+        tables,
         turnover_measures(as_of, {"turnover_90d": 90}),
         since=days_ago(as_of, 90),
     )
@@ -134,8 +133,7 @@ def deposit_campaign_target_audience(tables: Mapping[str, DataFrame], *, as_of:
         .join(clients_holding(tables, ["deposit"]), "client_id", "left_anti")
     )
     salary = client_transaction_measures(
-        tables["account_transactions"],
-        tables["client_products"],
+        tables,
         {
             "salary_transactions_count": (
                 "count",
@@ -188,8 +186,7 @@ def insurance_cross_sell_audience(tables: Mapping[str, DataFrame], *, as_of: dt.
         .join(clients_holding(tables, ["insurance"]), "client_id", "left_anti")
     )
     spend = client_transaction_measures(
-        tables["account_transactions"],
-        tables["client_products"],
+        tables,
         {
             "lifestyle_spending_amount": (
                 "sum",
@@ -236,8 +233,7 @@ def premium_upgrade_audience(tables: Mapping[str, DataFrame], *, as_of: dt.date)
     """
     segs = newest_segment_name(tables).where(F.col("segment_name").isin("mass", "salary"))
     turnover = client_transaction_measures(
-        tables["account_transactions"],
-        tables["client_products"],
+        tables,
         turnover_measures(as_of, {"total_turnover_180d": 180}),
         since=days_ago(as_of, 180),
     )
@@ -277,14 +273,8 @@ def retention_inactive_clients(tables: Mapping[str, DataFrame], *, as_of: dt.dat
     active offer whose name contains "retention", else a default name.
     """
     floor = F.lit(as_of - dt.timedelta(days=9999))
-    # max() is unaffected by repeated rows, so no de-duplication is needed here.
-    last_tx = (
-        tables["account_transactions"]
-        .groupBy("client_product_id")
-        .agg(F.max(F.to_date("transaction_date")).alias("d"))
-        .join(tables["client_products"].select("client_product_id", "client_id"), "client_product_id")
-        .groupBy("client_id")
-        .agg(F.max("d").alias("last_transaction_date"))
+    last_tx = client_transaction_measures(
+        tables, {"last_transaction_date": ("max", F.to_date("transaction_date"))}
     )
     last_app = tables["app_clickstream"].groupBy("client_id").agg(F.max(F.to_date("event_time")).alias("last_app_event_date"))
     idle = (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from campaignlake.operators.joins import bounded_broadcast
 from campaignlake.functions import days_ago, tier
 from campaignlake.operators.activity import (
+    ROLLUP,
     SUCCESS,
     client_activity_features as _client_activity_features,
     unique_app_events,
@@ -181,14 +182,20 @@ def transaction_behavior_segmentation(tables: Mapping[str, DataFrame], *, as_of:
     The measures are aggregated per (holding, merchant category) first, so the
     distinct-category count needs no per-client set of transactions.
     """
-    tx = unique_transactions(
-        tables["account_transactions"].where(F.col("status") == SUCCESS),
-        since=days_ago(as_of, days),
-        columns=["client_product_id", "merchant_category", "amount"],
-    )
-    per_holding = tx.groupBy("client_product_id", "merchant_category").agg(
-        F.sum("amount").alias("s"), F.count("amount").alias("n_amount"), F.count(F.lit(1)).alias("n")
-    )
+    if ROLLUP in tables:
+        rolled = tables[ROLLUP].where((F.col("status") == SUCCESS) & (F.col("transaction_date") >= days_ago(as_of, days)))
+        per_holding = rolled.groupBy("client_product_id", "merchant_category").agg(
+            F.sum("amount").alias("s"), F.sum("amount_n").alias("n_amount"), F.sum("n").alias("n")
+        )
+    else:
+        tx = unique_transactions(
+            tables["account_transactions"].where(F.col("status") == SUCCESS),
+            since=days_ago(as_of, days),
+            columns=["client_product_id", "merchant_category", "amount"],
+        )
+        per_holding = tx.groupBy("client_product_id", "merchant_category").agg(
+            F.sum("amount").alias("s"), F.count("amount").alias("n_amount"), F.count(F.lit(1)).alias("n")
+        )
     owners = tables["client_products"].select("client_product_id", "client_id").where(F.col("client_id").isNotNull())
     per_category = (
         per_holding.join(owners, "client_product_id")

@@ -47,8 +47,7 @@ def turnover_quantiles_approx(
 ) -> DataFrame:
     """Per newest segment: clients and estimated median, p90 and p99 of 90-day turnover (0 if none)."""
     turnover = client_transaction_measures(
-        tables["account_transactions"],
-        tables["client_products"],
+        tables,
         turnover_measures(as_of, {"turnover": 90}),
         since=days_ago(as_of, 90),
     )

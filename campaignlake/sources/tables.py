@@ -36,6 +36,9 @@ class Tables(Mapping[str, DataFrame]):
         self.root = root
         self._frames: dict[str, DataFrame] = dict(overrides or {})
 
+    def __contains__(self, name: object) -> bool:
+        return name in self._frames or name in SOURCE_SCHEMAS
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             if name not in SOURCE_SCHEMAS:
