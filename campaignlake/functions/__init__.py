@@ -2,9 +2,12 @@
 
 from campaignlake.functions.columns import (
     days_ago,
+    draw_between,
     iso_timestamp,
+    pick,
     safe_ratio,
     tier,
+    uniform_draw,
 )
 
-__all__ = ["days_ago", "iso_timestamp", "safe_ratio", "tier"]
+__all__ = ["days_ago", "draw_between", "iso_timestamp", "pick", "safe_ratio", "tier", "uniform_draw"]

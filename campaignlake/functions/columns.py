@@ -69,3 +69,24 @@ def iso_timestamp(text: Column) -> Column:
     minutes = F.when(F.length(digits) >= 4, F.substring(digits, 3, 2).cast("int")).otherwise(F.lit(0))
     offset_sec = sign * (hours * 3600 + minutes * 60)
     return F.when(ok, F.timestamp_add("SECOND", -offset_sec, local))
+
+
+def uniform_draw(seed: int, salt: str, *cols: Column) -> Column:
+    """A deterministic uniform draw in [0, 1) from a seed, a salt and key columns.
+
+    A hash of the inputs, so the same seed and keys give the same value on any
+    cluster, partitioning or run.
+    """
+    h = F.xxhash64(F.lit(seed), F.lit(salt), *cols)
+    return F.pmod(h, F.lit(1_000_000_007)).cast("double") / 1_000_000_007.0
+
+
+def pick(values: Sequence, u: Column) -> Column:
+    """The element of ``values`` selected by a uniform draw ``u`` in [0, 1)."""
+    arr = F.array(*[F.lit(v) for v in values])
+    return F.element_at(arr, (F.floor(u * len(values)) + 1).cast("int"))
+
+
+def draw_between(u: Column, lo: float, hi: float) -> Column:
+    """Scale a uniform draw to [lo, hi)."""
+    return F.lit(lo) + u * F.lit(hi - lo)

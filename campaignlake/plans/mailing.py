@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campaignlake.functions import pick, uniform_draw
 from campaignlake.operators.joins import bounded_broadcast
 from campaignlake.operators.latest import latest_contact
 from campaignlake.plans.audiences import newest_segment_name
@@ -195,17 +196,6 @@ ASSIGNMENT_STATUSES = ("prepared", "sent", "delivered", "opened", "accepted", "r
 EXCLUSION_REASONS = ("low_score", "do_not_contact", "invalid_channel", "already_in_campaign")
 
 
-def _draw(seed: int, salt: str, *cols: Column) -> Column:
-    """A deterministic uniform draw in [0, 1) from the seed, a salt and key columns."""
-    h = F.xxhash64(F.lit(seed), F.lit(salt), *cols)
-    return F.pmod(h, F.lit(1_000_000_007)).cast("double") / 1_000_000_007.0
-
-
-def _pick(values, u: Column) -> Column:
-    arr = F.array(*[F.lit(v) for v in values])
-    return F.element_at(arr, (F.floor(u * len(values)) + 1).cast("int"))
-
-
 def candidate_audience(
     tables: Mapping[str, DataFrame], *, as_of: dt.date, seed: int = 42, min_eligible_score: float = 0.25
 ) -> DataFrame:
@@ -225,8 +215,8 @@ def candidate_audience(
     links = (
         tables["campaigns"]
         .select("campaign_id")
-        .withColumn("k", F.explode(F.sequence(F.lit(1), (F.floor(_draw(seed, "links", F.col("campaign_id")) * 10) + 3).cast("int"))))
-        .withColumn("offer_no", (F.floor(_draw(seed, "link_offer", F.col("campaign_id"), F.col("k")) * n_offers) + 1).cast("int"))
+        .withColumn("k", F.explode(F.sequence(F.lit(1), (F.floor(uniform_draw(seed, "links", F.col("campaign_id")) * 10) + 3).cast("int"))))
+        .withColumn("offer_no", (F.floor(uniform_draw(seed, "link_offer", F.col("campaign_id"), F.col("k")) * n_offers) + 1).cast("int"))
         .join(bounded_broadcast(numbered), "offer_no")
         .select("campaign_id", "offer_id")
         .distinct()
@@ -241,15 +231,15 @@ def candidate_audience(
     cand = (
         tables["bank_clients"]
         .select("client_id")
-        .withColumn("k", F.explode(F.sequence(F.lit(1), (F.floor(_draw(seed, "n_cand", F.col("client_id")) * 3) + 1).cast("int"))))
-        .withColumn("link_no", (F.floor(_draw(seed, "pair", F.col("client_id"), F.col("k")) * n_links) + 1).cast("int"))
+        .withColumn("k", F.explode(F.sequence(F.lit(1), (F.floor(uniform_draw(seed, "n_cand", F.col("client_id")) * 3) + 1).cast("int"))))
+        .withColumn("link_no", (F.floor(uniform_draw(seed, "pair", F.col("client_id"), F.col("k")) * n_links) + 1).cast("int"))
         .join(bounded_broadcast(link_no), "link_no")
         .join(segments, "client_id", "left")
     )
     key = (F.col("client_id"), F.col("k"))
-    propensity = F.round(_draw(seed, "propensity", *key), 4)
-    eligible = (propensity >= min_eligible_score) & (_draw(seed, "eligible", *key) < 0.9)
-    send_offset = F.floor(_draw(seed, "send_date", *key) * 730).cast("int")
+    propensity = F.round(uniform_draw(seed, "propensity", *key), 4)
+    eligible = (propensity >= min_eligible_score) & (uniform_draw(seed, "eligible", *key) < 0.9)
+    send_offset = F.floor(uniform_draw(seed, "send_date", *key) * 730).cast("int")
     return cand.select(
         F.xxhash64(F.lit(seed), F.col("client_id"), F.col("k")).alias("audience_id"),
         "client_id",
@@ -257,10 +247,10 @@ def candidate_audience(
         "offer_id",
         F.coalesce(F.col("segment_name"), F.lit("mass")).alias("segment_name"),
         propensity.alias("propensity_score"),
-        _pick(CHANNELS, _draw(seed, "channel", *key)).alias("recommended_channel"),
+        pick(CHANNELS, uniform_draw(seed, "channel", *key)).alias("recommended_channel"),
         F.date_sub(F.lit(as_of), send_offset).alias("planned_send_date"),
         eligible.alias("is_eligible"),
-        F.when(~eligible, _pick(EXCLUSION_REASONS, _draw(seed, "reason", *key))).alias("exclusion_reason"),
+        F.when(~eligible, pick(EXCLUSION_REASONS, uniform_draw(seed, "reason", *key))).alias("exclusion_reason"),
     )
 
 
@@ -273,12 +263,12 @@ def assign_offers(tables: Mapping[str, DataFrame], *, as_of: dt.date, seed: int
     """
     aud = candidate_audience(tables, as_of=as_of, seed=seed).where(F.col("is_eligible"))
     key = (F.col("audience_id"),)
-    status = _pick(ASSIGNMENT_STATUSES, _draw(seed, "status", *key))
-    channel = F.when(_draw(seed, "keep_channel", *key) < 0.8, F.col("recommended_channel")).otherwise(
-        _pick(CHANNELS, _draw(seed, "other_channel", *key))
+    status = pick(ASSIGNMENT_STATUSES, uniform_draw(seed, "status", *key))
+    channel = F.when(uniform_draw(seed, "keep_channel", *key) < 0.8, F.col("recommended_channel")).otherwise(
+        pick(CHANNELS, uniform_draw(seed, "other_channel", *key))
     )
     sent_at = F.timestamp_add(
-        "SECOND", F.floor(_draw(seed, "sent_at", *key) * 86400 * 3).cast("long"), F.col("planned_send_date").cast("timestamp_ntz")
+        "SECOND", F.floor(uniform_draw(seed, "sent_at", *key) * 86400 * 3).cast("long"), F.col("planned_send_date").cast("timestamp_ntz")
     )
     return aud.select(
         F.col("audience_id").alias("client_offer_id"),
@@ -290,5 +280,5 @@ def assign_offers(tables: Mapping[str, DataFrame], *, as_of: dt.date, seed: int
         status.alias("offer_status"),
         channel.alias("channel"),
         F.when(status != "prepared", sent_at).alias("sent_at"),
-        F.date_add("planned_send_date", (F.floor(_draw(seed, "valid", *key) * 114) + 7).cast("int")).alias("valid_until"),
+        F.date_add("planned_send_date", (F.floor(uniform_draw(seed, "valid", *key) * 114) + 7).cast("int")).alias("valid_until"),
     )
