@@ -122,6 +122,10 @@ def daily_marketing_run(spark: SparkSession, root: str) -> DataFrame:
     return pipelines.daily_marketing_run(spark, root, workspace(spark, "daily_marketing_run"))
 
 
+def daily_mailing_run(spark: SparkSession, root: str) -> DataFrame:
+    return pipelines.daily_mailing_run(spark, root, workspace(spark, "daily_mailing_run"))
+
+
 def campaign_funnel_stream(spark: SparkSession, root: str) -> DataFrame:
     return streams.campaign_funnel_stream_job(spark, root, workspace(spark, "campaign_funnel_stream"))
 

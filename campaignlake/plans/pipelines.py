@@ -23,7 +23,7 @@ from campaignlake.functions import iso_timestamp
 from campaignlake.operators.activity import ROLLUP, holding_day_activity
 from campaignlake.operators.quality import enforce
 from campaignlake.operators.runlog import normalized_latest
-from campaignlake.plans import audiences, campaigns, clients, operations, quality, reports
+from campaignlake.plans import audiences, campaigns, clients, mailing, operations, quality, reports
 from campaignlake.sources.io import append_json_by_day, conform_table, read_csv, register_table, write_csv, write_parquet
 from campaignlake.sources.schemas import RUN_METRICS_SCHEMA, SOURCE_SCHEMAS, SOURCE_TABLES, parse_schema
 from campaignlake.sources.tables import Tables, table_path
@@ -292,3 +292,27 @@ __all__ = [
     "report_outputs_present",
     "source_table_load",
 ]
+
+
+def daily_mailing_run(spark: SparkSession, root: str, out: str, *, as_of: dt.date = AS_OF) -> DataFrame:
+    """The batch's mailing stage: mailing base, send schedule and campaign
+    readiness, each written whole under ``<out>/marts/``, then the
+    ``post_mailing`` gate over the written marts.
+
+    The schedule and readiness marts read the written mailing base, so it is
+    computed once. A failing gate raises. Returns ``mart, rows`` as written.
+    """
+    tables = Tables(spark, root)
+    written: dict[str, int] = {}
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        path = write_parquet(df, f"{out}/marts/{name}")
+        stored = spark.read.parquet(path)
+        written[name] = stored.count()
+        return stored
+
+    base = write("mailing_base", mailing.mailing_base(tables, as_of=as_of))
+    schedule = write("mailing_schedule_optimization", mailing.schedule_mailings(base))
+    ready = write("campaign_readiness_check", mailing.readiness(tables, base, as_of))
+    enforce(quality.mailing_checks(base, schedule, ready))
+    return spark.createDataFrame(list(written.items()), "mart string, rows bigint")

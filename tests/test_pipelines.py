@@ -76,3 +76,9 @@ def test_cycle_is_an_error():
     with pytest.raises(CycleError):
         longest_chain([("a", "b"), ("b", "c"), ("c", "a")])
     assert longest_chain([("a", "b"), ("b", "c")]) == 2
+
+
+def test_daily_mailing_run(spark, data_root, scratch):
+    out = {r["mart"]: r["rows"] for r in pipelines.daily_mailing_run(spark, os.path.join(data_root, "sf0.01"), scratch).collect()}
+    assert set(out) == {"mailing_base", "mailing_schedule_optimization", "campaign_readiness_check"}
+    assert out["mailing_base"] == out["mailing_schedule_optimization"] > 0
