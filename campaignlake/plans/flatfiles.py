@@ -9,6 +9,9 @@ reports as ``plans.reports`` does from the bank tables.
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,3 +107,44 @@ def write_flat_file_reports(spark: SparkSession, folder: str, out: str) -> dict[
     """Read the flat dataset under ``folder`` and write the six reports as CSV under ``out``."""
     reports = flat_file_reports(read_flat_dataset(spark, folder))
     return {name: write_csv(df, f"{out}/{name}") for name, df in reports.items()}
+
+
+RUN_RECORD = (
+    "dag_run_id string, execution_date string, clients_rows bigint, offers_rows bigint, client_offers_rows bigint, "
+    "mailing_events_rows bigint, extract_time_sec double, transform_time_sec double, load_time_sec double, "
+    "total_time_sec double, status string"
+)
+
+
+def flat_file_run(spark: SparkSession, folder: str, out: str, *, run_id: str | None = None) -> DataFrame:
+    """The flat-file job end to end over the four CSV files in ``folder``.
+
+    Extract (read and count the inputs), transform and load (write the six
+    reports as CSV under ``<out>/reports/``), validate (read every report
+    back; a missing one fails the run) and record (append one run record to
+    ``<out>/metrics``, with status ``failed`` when any step raised).
+    Returns ``report, rows`` as read back.
+    """
+    run_id = run_id or f"flat_{uuid.uuid4().hex}"
+    started = dt.datetime.now(dt.timezone.utc).isoformat()
+    counts: dict[str, int | None] = dict.fromkeys(FLAT_SCHEMAS)
+    times = {"extract": 0.0, "transform": 0.0, "load": 0.0}
+    status, t0, present = "failed", time.monotonic(), []
+    try:
+        start = time.monotonic()
+        flat = read_flat_dataset(spark, folder)
+        counts.update({name: df.count() for name, df in flat.items()})
+        times["extract"] = time.monotonic() - start
+        start = time.monotonic()
+        written = {name: write_csv(df, f"{out}/reports/{name}") for name, df in flat_file_reports(flat).items()}
+        times["transform"] = time.monotonic() - start
+        start = time.monotonic()
+        for name, path in written.items():
+            present.append((name, spark.read.option("header", True).csv(path).count()))
+        times["load"] = time.monotonic() - start
+        status = "success"
+    finally:
+        record = (run_id, started, counts["clients"], counts["offers"], counts["client_offers"], counts["mailing_events"],
+                  times["extract"], times["transform"], times["load"], time.monotonic() - t0, status)
+        spark.createDataFrame([record], RUN_RECORD).write.mode("append").option("header", True).csv(f"{out}/metrics")
+    return spark.createDataFrame(present, "report string, rows bigint")
