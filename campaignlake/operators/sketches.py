@@ -1,11 +1,13 @@
-"""Distinct counting that stays accurate at every group size.
+"""Distinct counting that stays accurate and memory-bounded at every group size.
 
-HyperLogLog++ keeps a fixed-size register array per group, merged map-side,
-so large groups cost little. For small groups its error is dominated by
-register collisions (an undercount of one is a 1/n error), so groups whose
-sketch estimate is below ``exact_below`` are recounted exactly from their
-distinct (group, value) pairs. That recount touches only small groups, so
-its shuffle is bounded by ``exact_below`` rows per group.
+HyperLogLog++ keeps a fixed-size register array per group (tens of KB at
+the precisions used here), merged map-side, so it is cheap for a few large
+groups but wasteful for many small ones, and for small groups its error is
+dominated by register collisions (an undercount of one is a 1/n error).
+Groups are therefore split by their row count, an upper bound on their
+distinct values: groups below ``exact_below`` rows are counted exactly from
+their distinct (group, value) pairs, a shuffle bounded by ``exact_below``
+rows per group; only larger groups are sketched.
 """
 
 from __future__ import annotations
@@ -19,17 +21,21 @@ from pyspark.sql import functions as F
 def hybrid_distinct(
     df: DataFrame, keys: Sequence[str], value: str, *, rsd: float, exact_below: int = 10_000, out: str = "approx"
 ) -> DataFrame:
-    """Per ``keys``: distinct non-null ``value`` count, exact below ``exact_below``, sketched above."""
+    """Per ``keys``: distinct non-null ``value`` count, exact below ``exact_below`` rows, sketched above."""
+    keys = list(keys)
     rows = df.where(F.col(value).isNotNull()).select(*keys, value)
-    sketch = rows.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("est"))
-    small = sketch.where(F.col("est") < exact_below).select(*keys)
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    small = sizes.where(F.col("n") < exact_below).select(*keys)
+    large = sizes.where(F.col("n") >= exact_below).select(*keys)
     exact = (
-        rows.join(small, list(keys), "left_semi")
-        .select(*keys, value)
+        rows.join(small, keys, "left_semi")
         .distinct()
         .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("exact"))
+        .agg(F.count(F.lit(1)).cast("double").alias(out))
     )
-    return sketch.join(exact, list(keys), "left").select(
-        *keys, F.coalesce(F.col("exact"), F.col("est")).cast("double").alias(out)
+    sketched = (
+        rows.join(large, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.approx_count_distinct(value, rsd).cast("double").alias(out))
     )
+    return exact.unionByName(sketched)

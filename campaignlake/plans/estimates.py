@@ -23,8 +23,8 @@ from campaignlake.operators.sketches import hybrid_distinct
 from campaignlake.plans.audiences import newest_segment_name, segment_or_unclassified
 
 REACH_RSD = 0.01
-DAILY_USERS_RSD = 0.004
-QUANTILE_ACCURACY = 1_000_000
+DAILY_USERS_RSD = 0.005
+QUANTILE_ACCURACY = 200_000
 
 
 def campaign_reach_approx(tables: Mapping[str, DataFrame], *, rsd: float = REACH_RSD) -> DataFrame:

@@ -27,9 +27,13 @@ MARTS = [
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_rollup_gives_same_marts(spark, data_root, sf):
     raw = Tables(spark, os.path.join(data_root, sf))
-    rolled = raw.with_table(ROLLUP, holding_day_activity(raw["account_transactions"]).cache())
-    for mart in MARTS:
-        a = mart(raw, as_of=AS_OF)
-        b = mart(rolled, as_of=AS_OF)
-        ok, diff = rows_match(b.collect(), a.collect(), a.columns)
-        assert ok, (mart.__name__, diff)
+    rollup = holding_day_activity(raw["account_transactions"]).cache()
+    rolled = raw.with_table(ROLLUP, rollup)
+    try:
+        for mart in MARTS:
+            a = mart(raw, as_of=AS_OF)
+            b = mart(rolled, as_of=AS_OF)
+            ok, diff = rows_match(b.collect(), a.collect(), a.columns)
+            assert ok, (mart.__name__, diff)
+    finally:
+        rollup.unpersist()

@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches it on the shared tables and on the odd tables."""
+"""Every query with an SQL statement matches it on the shared tables and on the odd tables."""
 
 import os
 
@@ -6,7 +6,7 @@ import pytest
 
 from campaignlake import AS_OF
 from campaignlake.plans.base import table_job
-from campaignlake.plans.sql import available, reference_sql
+from campaignlake.plans.sql import available, statement_sql
 from campaignlake.plans import audiences, campaigns, clients, mailing, operations, reports
 from tests.compare import compare, duckdb_over
 
@@ -27,9 +27,9 @@ def connections(data_root):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", available())
-def test_matches_reference_sql(spark, data_root, connections, sf, name):
+def test_matches_statement_sql(spark, data_root, connections, sf, name):
     df = table_job(mart(name))(spark, os.path.join(data_root, sf))
-    ok, diff = compare(df, reference_sql(name, AS_OF), connections[sf])
+    ok, diff = compare(df, statement_sql(name, AS_OF), connections[sf])
     assert ok, diff
 
 
