@@ -80,7 +80,9 @@ def credit_campaign_target_audience(tables: Mapping[str, DataFrame], *, as_of: d
     best = bounded_broadcast(
         best_offer_per_type(tables["offers"], tables["products"], CREDIT_TYPES).select(
             "product_type", "offer_id", "offer_name"
-        )
+        ),
+        tables["offers"],
+        tables["products"],
     )
     scored = (
         clients.join(turnover, "client_id", "left")

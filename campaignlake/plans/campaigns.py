@@ -140,7 +140,9 @@ def product_conversion_analysis(tables: Mapping[str, DataFrame]) -> DataFrame:
         .withColumn("opened", F.lit(1))
     )
     dims = bounded_broadcast(
-        tables["offers"].select("offer_id", "product_id").join(tables["products"].select("product_id", "product_type"), "product_id")
+        tables["offers"].select("offer_id", "product_id").join(tables["products"].select("product_id", "product_type"), "product_id"),
+        tables["offers"],
+        tables["products"],
     )
     rows = (
         tables["client_offers"].select("client_offer_id", "offer_id", "offer_status")

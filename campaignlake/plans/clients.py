@@ -161,7 +161,9 @@ def app_behavior_offer_recommendation(tables: Mapping[str, DataFrame], *, as_of:
     best = bounded_broadcast(
         best_offer_per_type(tables["offers"], tables["products"]).select(
             F.col("product_type").alias("recommended_product_type"), "offer_id", "offer_name"
-        )
+        ),
+        tables["offers"],
+        tables["products"],
     )
     return (
         top.select(

@@ -217,7 +217,7 @@ def candidate_audience(
         .select("campaign_id")
         .withColumn("k", F.explode(F.sequence(F.lit(1), (F.floor(uniform_draw(seed, "links", F.col("campaign_id")) * 10) + 3).cast("int"))))
         .withColumn("offer_no", (F.floor(uniform_draw(seed, "link_offer", F.col("campaign_id"), F.col("k")) * n_offers) + 1).cast("int"))
-        .join(bounded_broadcast(numbered), "offer_no")
+        .join(bounded_broadcast(numbered, tables["offers"]), "offer_no")
         .select("campaign_id", "offer_id")
         .distinct()
     )
@@ -233,7 +233,8 @@ def candidate_audience(
         .select("client_id")
         .withColumn("k", F.explode(F.sequence(F.lit(1), (F.floor(uniform_draw(seed, "n_cand", F.col("client_id")) * 3) + 1).cast("int"))))
         .withColumn("link_no", (F.floor(uniform_draw(seed, "pair", F.col("client_id"), F.col("k")) * n_links) + 1).cast("int"))
-        .join(bounded_broadcast(link_no), "link_no")
+        # At most 12 links per campaign, so the campaign and offer catalogues bound its size.
+        .join(bounded_broadcast(link_no, tables["campaigns"], tables["offers"]), "link_no")
         .join(segments, "client_id", "left")
     )
     key = (F.col("client_id"), F.col("k"))

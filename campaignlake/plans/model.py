@@ -44,7 +44,9 @@ def assignment_features(tables: Mapping[str, DataFrame], *, as_of: dt.date) -> D
     """One feature row per assignment, with ``label`` (1 accepted, 0 rejected, null open)."""
     feats = client_activity_features(tables, as_of)
     types = bounded_broadcast(
-        tables["offers"].select("offer_id", "product_id").join(tables["products"].select("product_id", "product_type"), "product_id")
+        tables["offers"].select("offer_id", "product_id").join(tables["products"].select("product_id", "product_type"), "product_id"),
+        tables["offers"],
+        tables["products"],
     )
     status = F.col("offer_status")
     rows = (

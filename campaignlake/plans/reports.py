@@ -54,7 +54,7 @@ def flat_mailing_base(tables: Mapping[str, DataFrame]) -> DataFrame:
         .where(status.isNull() | ~status.isin("expired", "rejected"))
         .select("client_offer_id", "client_id", "offer_id", "offer_status", "channel")
         .join(clients, "client_id")
-        .join(bounded_broadcast(offers), "offer_id")
+        .join(bounded_broadcast(offers, tables["offers"], tables["products"]), "offer_id")
         .join(newest_segment_name(tables).withColumnRenamed("segment_name", "client_segment"), "client_id", "left")
         .select(
             "client_offer_id",
