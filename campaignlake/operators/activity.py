@@ -115,9 +115,35 @@ def turnover_measures(as_of: dt.date, windows: Mapping[str, int]) -> dict[str, t
     }
 
 
-def client_app_counts(clicks: DataFrame, counts: Mapping[str, Column], since: Column | None = None) -> DataFrame:
-    """Per ``client_id``, the number of unique events matching each condition."""
-    df = clicks if since is None else clicks.where(F.col("event_time") >= since)
+APP_ROLLUP = "client_day_screen_activity"
+
+
+def client_day_screen_activity(clicks: DataFrame, since: Column | None = None) -> DataFrame:
+    """De-duplicated app events counted per client, screen and day.
+
+    Columns: client_id, screen_name, event_time (midnight of the day, so
+    day-window filters apply unchanged) and n (events). Written once per
+    batch, it replaces the raw clickstream for every day-granular app measure.
+    """
+    ev = unique_app_events(clicks, since, columns=["client_id", "screen_name", "event_time"])
+    return ev.groupBy("client_id", "screen_name", F.to_date("event_time").cast("timestamp_ntz").alias("event_time")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
+def app_events_source(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, bool]:
+    """The app-event input of a mart: the batch's rollup when present, else the raw clickstream."""
+    if APP_ROLLUP in tables:
+        return tables[APP_ROLLUP], True
+    return tables["app_clickstream"], False
+
+
+def client_app_counts(tables: Mapping[str, DataFrame], counts: Mapping[str, Column], since: Column | None = None) -> DataFrame:
+    """Per ``client_id``, the number of unique events matching each condition (on screen_name / event_time)."""
+    src, rolled = app_events_source(tables)
+    df = src if since is None else src.where(F.col("event_time") >= since)
+    if rolled:
+        return df.groupBy("client_id").agg(*[F.sum(F.when(cond, F.col("n")).otherwise(0)).alias(name) for name, cond in counts.items()])
     ev = df.select("app_event_id", "client_id", *[F.coalesce(cond, F.lit(False)).alias(name) for name, cond in counts.items()]).distinct()
     return ev.groupBy("client_id").agg(*[F.count_if(F.col(name)).alias(name) for name in counts])
 
@@ -172,7 +198,7 @@ def client_activity_features(
         since=days_ago(as_of, 180),
     )
     app = client_app_counts(
-        tables["app_clickstream"],
+        tables,
         {
             "app_events_30d": F.col("event_time") >= days_ago(as_of, 30),
             "app_events_90d": F.lit(True),

@@ -19,6 +19,7 @@ from campaignlake.operators.joins import bounded_broadcast
 from campaignlake.functions import days_ago, tier
 from campaignlake.operators.activity import (
     SUCCESS,
+    app_events_source,
     client_app_counts,
     client_transaction_measures,
     holding_summary,
@@ -72,7 +73,7 @@ def credit_campaign_target_audience(tables: Mapping[str, DataFrame], *, as_of: d
         since=days_ago(as_of, 90),
     )
     app = client_app_counts(
-        tables["app_clickstream"],
+        tables,
         {"credit_screen_events": F.col("screen_name").isin("loans_screen", "cards_screen")},
         since=days_ago(as_of, 90),
     )
@@ -145,7 +146,7 @@ def deposit_campaign_target_audience(tables: Mapping[str, DataFrame], *, as_of:
         since=days_ago(as_of, 180),
     )
     app = client_app_counts(
-        tables["app_clickstream"], {"deposit_views": F.col("screen_name") == "deposits_screen"}, since=days_ago(as_of, 90)
+        tables, {"deposit_views": F.col("screen_name") == "deposits_screen"}, since=days_ago(as_of, 90)
     )
     out = zero_fill(
         clients.join(salary, "client_id", "left").join(app, "client_id", "left"),
@@ -201,7 +202,7 @@ def insurance_cross_sell_audience(tables: Mapping[str, DataFrame], *, as_of: dt.
         since=days_ago(as_of, 90),
     )
     app = client_app_counts(
-        tables["app_clickstream"],
+        tables,
         {"insurance_screen_views": F.col("screen_name") == "insurance_screen"},
         since=days_ago(as_of, 90),
     )
@@ -239,7 +240,7 @@ def premium_upgrade_audience(tables: Mapping[str, DataFrame], *, as_of: dt.date)
         turnover_measures(as_of, {"total_turnover_180d": 180}),
         since=days_ago(as_of, 180),
     )
-    app = client_app_counts(tables["app_clickstream"], {"app_events_90d": F.lit(True)}, since=days_ago(as_of, 90))
+    app = client_app_counts(tables, {"app_events_90d": F.lit(True)}, since=days_ago(as_of, 90))
     out = zero_fill(
         segs.join(turnover, "client_id", "left")
         .join(holding_summary(tables["client_products"]), "client_id", "left")
@@ -278,7 +279,7 @@ def retention_inactive_clients(tables: Mapping[str, DataFrame], *, as_of: dt.dat
     last_tx = client_transaction_measures(
         tables, {"last_transaction_date": ("max", F.to_date("transaction_date"))}
     )
-    last_app = tables["app_clickstream"].groupBy("client_id").agg(F.max(F.to_date("event_time")).alias("last_app_event_date"))
+    last_app = app_events_source(tables)[0].groupBy("client_id").agg(F.max(F.to_date("event_time")).alias("last_app_event_date"))
     idle = (
         active_clients(tables, "full_name")
         .join(last_tx, "client_id", "left")

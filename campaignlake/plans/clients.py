@@ -14,6 +14,7 @@ from campaignlake.operators.joins import bounded_broadcast
 from campaignlake.functions import days_ago, tier
 from campaignlake.operators.activity import (
     ROLLUP,
+    app_events_source,
     SUCCESS,
     client_activity_features as _client_activity_features,
     unique_app_events,
@@ -149,11 +150,15 @@ def client_best_channel(tables: Mapping[str, DataFrame], *, sent_event: str = "s
 
 def app_behavior_offer_recommendation(tables: Mapping[str, DataFrame], *, as_of: dt.date, days: int = 30) -> DataFrame:
     """Per app user, the offer matching the screen viewed most in the last ``days`` days."""
-    views = (
-        unique_app_events(tables["app_clickstream"], since=days_ago(as_of, days), columns=["client_id", "screen_name"])
-        .groupBy("client_id", "screen_name")
-        .agg(F.count(F.lit(1)).alias("views"))
-    )
+    src, rolled = app_events_source(tables)
+    if rolled:
+        views = src.where(F.col("event_time") >= days_ago(as_of, days)).groupBy("client_id", "screen_name").agg(F.sum("n").alias("views"))
+    else:
+        views = (
+            unique_app_events(src, since=days_ago(as_of, days), columns=["client_id", "screen_name"])
+            .groupBy("client_id", "screen_name")
+            .agg(F.count(F.lit(1)).alias("views"))
+        )
     top = best_per_key(views, ["client_id"], [F.col("views").desc(), F.col("screen_name").asc_nulls_first()])
     mapping = F.lit("credit_card")
     for screen, ptype in reversed(list(SCREEN_PRODUCT_TYPE.items())):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from campaignlake import AS_OF
 from campaignlake.functions import iso_timestamp
-from campaignlake.operators.activity import ROLLUP, holding_day_activity
+from campaignlake.operators.activity import APP_ROLLUP, ROLLUP, client_day_screen_activity, holding_day_activity
 from campaignlake.operators.quality import enforce
 from campaignlake.operators.runlog import normalized_latest
 from campaignlake.plans import audiences, campaigns, clients, mailing, operations, quality, reports
@@ -217,9 +217,10 @@ def daily_marketing_run(spark: SparkSession, root: str, out: str, *, as_of: dt.d
     """The daily batch: audience and campaign marts, ``post_audience`` gate,
     run-log sync, metrics marts and ``post_metrics`` gate.
 
-    The transactions are de-duplicated and rolled up per holding and day once
-    (``holding_day_activity``); the marts aggregate that rollup instead of
-    re-reading the raw table.
+    Transactions and app events are de-duplicated and rolled up once, per
+    holding and day (``holding_day_activity``) and per client, screen and day
+    (``client_day_screen_activity``); the marts aggregate those rollups
+    instead of re-reading the raw tables.
 
     Each mart is written whole under ``<out>/marts/<mart>/`` (a failed write
     leaves no partial files: Spark commits task output only on job success).
@@ -249,10 +250,13 @@ def daily_marketing_run(spark: SparkSession, root: str, out: str, *, as_of: dt.d
     try:
         # Shared inputs, written once and read by every mart: the de-duplicated
         # holding-day rollup of transactions, then the per-client features built from it.
-        rollup = write_parquet(holding_day_activity(tables["account_transactions"]), f"{out}/marts/{ROLLUP}")
-        rolled = Tables(spark, root, {ROLLUP: spark.read.parquet(rollup)})
-        features = write_parquet(clients.client_activity_features(rolled, as_of=as_of), f"{out}/marts/client_activity_features")
-        staged = Tables(spark, root, {ROLLUP: spark.read.parquet(rollup), "client_activity_features": spark.read.parquet(features)})
+        rollups = {
+            ROLLUP: write_parquet(holding_day_activity(tables["account_transactions"]), f"{out}/marts/{ROLLUP}"),
+            APP_ROLLUP: write_parquet(client_day_screen_activity(tables["app_clickstream"]), f"{out}/marts/{APP_ROLLUP}"),
+        }
+        rolled = {name: spark.read.parquet(path) for name, path in rollups.items()}
+        features = write_parquet(clients.client_activity_features(Tables(spark, root, rolled), as_of=as_of), f"{out}/marts/client_activity_features")
+        staged = Tables(spark, root, {**rolled, "client_activity_features": spark.read.parquet(features)})
         build_stage(AUDIENCE_STAGE, staged)
         enforce(
             quality.audience_checks(
