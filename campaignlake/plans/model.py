@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from campaignlake.operators.joins import bounded_broadcast
 from campaignlake.operators.activity import client_activity_features
+from campaignlake.sources.io import checkpointed
 
 OPEN_STATUSES = ("prepared", "sent", "delivered", "opened")
 DECIDED_STATUSES = ("accepted", "rejected")
@@ -106,6 +107,6 @@ def offer_acceptance_model(tables: Mapping[str, DataFrame], *, as_of: dt.date) -
     once, because fitting makes many passes over it; each pass then reads the
     stored rows instead of re-running the feature joins.
     """
-    feats = assignment_features(tables, as_of=as_of).checkpoint(eager=True)
+    feats = checkpointed(assignment_features(tables, as_of=as_of))
     model = fit_acceptance_model(feats)
     return score_assignments(model, feats.where(F.col("offer_status").isin(list(OPEN_STATUSES))))

@@ -24,6 +24,18 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared folder: rows are written reliably and lineage is cut.
+
+    When the context has no checkpoint folder yet, it is pointed at the
+    session's ``spark.checkpoint.dir``; no folder is invented.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
+
+
 def workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the shared folder."""
     return f"{shared_dir(spark)}/campaignlake/{name}/{uuid.uuid4().hex}"
