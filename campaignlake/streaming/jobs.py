@@ -3,9 +3,12 @@
 Each job reads one table as a file stream, keeps its aggregate in Spark's
 state store (checkpointed, so a restart neither loses nor double-counts
 rows) and, after every micro-batch, writes the current result as a new
-``batch_id`` partition of its result table. A replayed batch rewrites only
-its own partition (dynamic partition overwrite), so writes are idempotent;
-readers take the newest partition (``latest_result``).
+``batch_id`` partition of its result table. Keyed results run in update
+mode: only changed keys leave the state store and are upserted into the
+previous version; the funnel needs every assignment's flags for its rollup
+and runs in complete mode. A replayed batch rewrites only its own partition
+(dynamic partition overwrite) from the same inputs, so writes are
+idempotent; readers take the newest partition (``latest_result``).
 
 Repeated ids are dropped with streaming de-duplication. Late rows must still
 count, so that state has no watermark; at scale it belongs in the RocksDB
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,6 +58,49 @@ def _versioned_sink(out: str, build: Callable[[DataFrame], DataFrame] | None = N
     return write
 
 
+def _upsert_sink(out: str, keys: list[str], build: Callable[[DataFrame], DataFrame] | None = None):
+    """Merge each batch's changed rows by ``keys`` into the newest earlier version.
+
+    The merged table is written as partition ``batch_id``; a replay of the
+    same batch merges against the same earlier version, so it is idempotent.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = build(batch) if build else batch
+        merged = changed
+        try:
+            earlier = spark.read.parquet(out).where(F.col(BATCH) < batch_id)
+        except AnalysisException:
+            earlier = None
+        if earlier is not None:
+            newest = earlier.agg(F.max(BATCH)).scalar()
+            previous = earlier.where(F.col(BATCH) == newest).drop(BATCH)
+            # Keys may be null (a null screen is its own group), so they match null-safely.
+            ck = changed.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+            cond = [previous[k].eqNullSafe(ck[f"_k_{k}"]) for k in keys]
+            merged = previous.join(ck, cond, "left_anti").unionByName(changed)
+        (
+            merged.withColumn(BATCH, F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(out)
+        )
+
+    return write
+
+
+def _start_upsert(agg: DataFrame, out: str, checkpoint: str, keys: list[str], build=None) -> StreamingQuery:
+    return (
+        agg.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_upsert_sink(out, keys, build))
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def latest_result(spark: SparkSession, out: str) -> DataFrame:
     """The newest complete version of a streaming result table."""
     df = spark.read.parquet(out)
@@ -91,7 +138,7 @@ def campaign_funnel_stream(
     return _start(flags, out, checkpoint, lambda b: funnel_from_flags(campaigns, client_offers, b), **kw)
 
 
-def app_screen_views_stream(clicks: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:
+def app_screen_views_stream(clicks: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Per (client, screen): unique views and first and last view times."""
     agg = (
         clicks.dropDuplicates(["app_event_id"])
@@ -102,10 +149,10 @@ def app_screen_views_stream(clicks: DataFrame, out: str, checkpoint: str, **kw)
             F.max("event_time").alias("last_event_time"),
         )
     )
-    return _start(agg, out, checkpoint, **kw)
+    return _start_upsert(agg, out, checkpoint, ["client_id", "screen_name"])
 
 
-def client_turnover_stream(transactions: DataFrame, client_products: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:
+def client_turnover_stream(transactions: DataFrame, client_products: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Per client: running successful turnover and transaction count."""
     owners = client_products.select("client_product_id", "client_id").where(F.col("client_id").isNotNull())
     agg = (
@@ -115,10 +162,10 @@ def client_turnover_stream(transactions: DataFrame, client_products: DataFrame,
         .groupBy("client_id")
         .agg(F.sum("amount").alias("turnover"), F.count(F.lit(1)).alias("transactions"))
     )
-    return _start(agg, out, checkpoint, **kw)
+    return _start_upsert(agg, out, checkpoint, ["client_id"])
 
 
-def metrics_log_stream(log: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:
+def metrics_log_stream(log: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Latest record per (run, task) as task-run records are logged.
 
     The newest record is ``max`` of a struct ordered by (metric id with null
@@ -134,12 +181,12 @@ def metrics_log_stream(log: DataFrame, out: str, checkpoint: str, **kw) -> Strea
         )
     ).alias("r")
     agg = log.groupBy("dag_run_id", F.coalesce(F.col("task_id"), F.lit("")).alias("task_id")).agg(best)
-    return _start(
+    return _start_upsert(
         agg,
         out,
         checkpoint,
+        ["dag_run_id", "task_id"],
         lambda b: b.select("dag_run_id", "task_id", "r.metric_id", "r.source_file", "r.line_no", "r.status"),
-        **kw,
     )
 
 

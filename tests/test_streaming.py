@@ -42,13 +42,18 @@ def test_funnel_stream_matches_dashboard_across_batches_and_restart(spark, data_
     assert ok, diff
 
 
-def test_metrics_log_stream_matches_latest_records(spark, data_root, scratch):
+def test_metrics_log_stream_upserts_across_a_restart(spark, data_root, scratch):
     root = os.path.join(data_root, "odd")
     folder = os.path.join(scratch, "in")
-    split_copy(root, "etl_task_metrics", folder, 3)
-    q = jobs.metrics_log_stream(jobs.file_stream(spark, folder, "etl_task_metrics", max_files=1), f"{scratch}/r", f"{scratch}/ck")
-    jobs.run_to_completion(q)
-    got = jobs.latest_result(spark, f"{scratch}/r")
+    split_copy(root, "etl_task_metrics", folder, 3, only=0)
+    split_copy(root, "etl_task_metrics", folder, 3, only=1)
+    out, ck = f"{scratch}/r", f"{scratch}/ck"
+    jobs.run_to_completion(jobs.metrics_log_stream(jobs.file_stream(spark, folder, "etl_task_metrics", max_files=1), out, ck))
+    # After a stop, the last part arrives together with a repeated copy of an earlier one.
+    split_copy(root, "etl_task_metrics", folder, 3, only=2)
+    split_copy(root, "etl_task_metrics", folder, 3, only=0, prefix="etl_task_metrics_again")
+    jobs.run_to_completion(jobs.metrics_log_stream(jobs.file_stream(spark, folder, "etl_task_metrics", max_files=1), out, ck))
+    got = jobs.latest_result(spark, out)
     ok, diff = rows_match(got.collect(), operations.latest_task_metrics(Tables(spark, root)).collect(), got.columns)
     assert ok, diff
 
