@@ -75,7 +75,8 @@ def heavy_holdings_approx(tables: Mapping[str, DataFrame], *, min_share_pct: flo
     """
     pairs = tables["account_transactions"].select("client_product_id", "transaction_id").distinct()
     per_holding = pairs.groupBy("client_product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = pairs.select("transaction_id").distinct().agg(F.count(F.lit(1))).scalar()
+    # Copies share their holding, so each transaction is one pair: the pair count is the total.
+    total = pairs.agg(F.count(F.lit(1))).scalar()
     share = F.col("n") * 100.0 / total
     return (
         per_holding.where(F.col("client_product_id").isNotNull())
