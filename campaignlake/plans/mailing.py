@@ -20,7 +20,6 @@ from campaignlake.operators.joins import bounded_broadcast
 from campaignlake.operators.latest import latest_contact
 from campaignlake.plans.audiences import newest_segment_name
 from campaignlake.plans.base import active_clients
-from campaignlake.plans.campaigns import expires_now
 from campaignlake.plans.clients import client_profile_scoring
 
 # Send hour per mailing priority; any other priority goes out at 16:00.

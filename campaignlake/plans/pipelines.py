@@ -25,7 +25,7 @@ from campaignlake.operators.quality import enforce
 from campaignlake.operators.runlog import normalized_latest
 from campaignlake.plans import audiences, campaigns, clients, mailing, operations, quality, reports
 from campaignlake.sources.io import append_json_by_day, conform_table, read_csv, register_table, write_csv, write_parquet
-from campaignlake.sources.schemas import RUN_METRICS_SCHEMA, SOURCE_SCHEMAS, SOURCE_TABLES, parse_schema
+from campaignlake.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES, parse_schema
 from campaignlake.sources.tables import Tables, table_path
 
 
@@ -287,15 +287,6 @@ def _log_schema():
     )
 
 
-__all__ = [
-    "RUN_METRICS_SCHEMA",
-    "daily_marketing_run",
-    "flat_report_run",
-    "metrics_log_by_day",
-    "metrics_log_sync",
-    "report_outputs_present",
-    "source_table_load",
-]
 
 
 def daily_mailing_run(spark: SparkSession, root: str, out: str, *, as_of: dt.date = AS_OF) -> DataFrame:
