@@ -311,3 +311,13 @@ def daily_mailing_run(spark: SparkSession, root: str, out: str, *, as_of: dt.dat
     ready = write("campaign_readiness_check", mailing.readiness(tables, base, as_of))
     enforce(quality.mailing_checks(base, schedule, ready))
     return spark.createDataFrame(list(written.items()), "mart string, rows bigint")
+
+
+def write_run_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write one nested JSON report per logged run (``run_report``) under ``out``, replacing earlier ones.
+
+    Returns the reports read back with the same nested schema.
+    """
+    report = operations.run_report(Tables(spark, root))
+    report.write.mode("overwrite").json(out)
+    return spark.read.schema(report.schema).json(out)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from campaignlake import AS_OF
 from campaignlake.operators.pipeline_graph import CycleError, longest_chain
 from campaignlake.operators.quality import QualityGateError
-from campaignlake.plans import pipelines, quality
+from campaignlake.plans import operations, pipelines, quality
 from campaignlake.sources import Tables
 
 
@@ -82,3 +82,13 @@ def test_daily_mailing_run(spark, data_root, scratch):
     out = {r["mart"]: r["rows"] for r in pipelines.daily_mailing_run(spark, os.path.join(data_root, "sf0.01"), scratch).collect()}
     assert set(out) == {"mailing_base", "mailing_schedule_optimization", "campaign_readiness_check"}
     assert out["mailing_base"] == out["mailing_schedule_optimization"] > 0
+
+
+def test_run_reports_round_trip_as_nested_json(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.01")
+    back = pipelines.write_run_reports(spark, root, os.path.join(scratch, "reports"))
+    expected = operations.run_report(Tables(spark, root))
+    assert back.schema.simpleString() == expected.schema.simpleString()
+    assert sorted(r["dag_run_id"] for r in back.collect()) == sorted(r["dag_run_id"] for r in expected.collect())
+    row = back.collect()[0]
+    assert len(row["task_order"]) == len(row["tasks"]) and row["levels"][0]
