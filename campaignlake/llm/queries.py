@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlake.llm.line_dedup import drop_common_lines
+from campaignlake.llm.mixing import mix_domains
 from campaignlake.llm.packing import pack_documents
+from campaignlake.llm.quality import text_verdict
 from campaignlake.llm.token_counts import count_tokens
 from campaignlake.llm.url_rules import ALLOW, BLOCK, Rule, judge_urls
+from campaignlake.llm.warc import read_archive, write_archive
+from campaignlake.sources.io import workspace
 
 URL_RULES = (
     Rule("com", "/", ALLOW),
@@ -26,6 +30,9 @@ URL_RULES = (
     Rule("net", "/fr/", BLOCK),
 )
 
+#: Weights of the domains that ``labelled_domains`` tells apart.
+DOMAIN_WEIGHTS = (0.96, 0.02, 0.02)
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -55,3 +62,32 @@ def common_lines_dropped(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Every document's length in bytes and tokens."""
     return count_tokens(table(spark, root, "documents"), tokenizer_file())
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts over every document's text, and whether it is fit for training."""
+    docs = table(spark, root, "documents")
+    judged = docs.select("doc_id", text_verdict(docs, table(spark, root, "labels")).alias("verdict"))
+    return judged.select("doc_id", "verdict.*")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives, then tell what the archives hold."""
+    pages, folder = table(spark, root, "pages"), workspace(spark, "web_archive")
+    records = read_archive(write_archive(pages, folder), folder)
+    kind = pages.schema["page_id"].dataType
+    return records.select(
+        F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind)
+    )
+
+
+def labelled_domains(spark: SparkSession, root: str) -> DataFrame:
+    """The domain of each labelled document: 0 good, 1 of low quality, 2 toxic."""
+    domain = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 0)
+    return table(spark, root, "labels").select("doc_id", domain.alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often to use each document so that the corpus is nearly all good text."""
+    mixed = mix_domains(table(spark, root, "documents"), labelled_domains(spark, root), DOMAIN_WEIGHTS, tokenizer_file())
+    return mixed.select("doc.doc_id", "posterior", "rate", "copies")
