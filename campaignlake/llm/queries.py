@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from campaignlake.llm.line_dedup import drop_common_lines
 from campaignlake.llm.mixing import mix_domains
+from campaignlake.llm.near_dedup import duplicate_classes
 from campaignlake.llm.packing import pack_documents
 from campaignlake.llm.quality import text_verdict
 from campaignlake.llm.token_counts import count_tokens
 from campaignlake.llm.url_rules import ALLOW, BLOCK, Rule, judge_urls
+from campaignlake.llm.vector_search import top_vectors
 from campaignlake.llm.warc import read_archive, write_archive
 from campaignlake.sources.io import workspace
 
@@ -91,3 +93,13 @@ def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
     """How often to use each document so that the corpus is nearly all good text."""
     mixed = mix_domains(table(spark, root, "documents"), labelled_domains(spark, root), DOMAIN_WEIGHTS, tokenizer_file())
     return mixed.select("doc.doc_id", "posterior", "rate", "copies")
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicate documents that each document is in."""
+    return duplicate_classes(table(spark, root, "documents")).select("doc_id", "class_id")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product."""
+    return top_vectors(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
