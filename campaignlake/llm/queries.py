@@ -18,6 +18,7 @@ from campaignlake.llm.mixing import mix_domains
 from campaignlake.llm.near_dedup import duplicate_classes
 from campaignlake.llm.packing import pack_documents
 from campaignlake.llm.quality import text_verdict
+from campaignlake.llm.repeated_text import drop_repeated_text
 from campaignlake.llm.token_counts import count_tokens
 from campaignlake.llm.url_rules import ALLOW, BLOCK, Rule, judge_urls
 from campaignlake.llm.vector_search import top_vectors
@@ -103,3 +104,12 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product."""
     return top_vectors(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats earlier text of at least 100 bytes, and what stays."""
+    kept = drop_repeated_text(table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return kept.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
