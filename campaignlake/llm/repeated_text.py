@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 from campaignlake.llm.storage import stored
 
 LENGTH, PART = 100, 32
-#: Bytes of text that are looked at together, and texts' bytes for each task that compares anchors or passages.
-BATCH, SHARE = 1 << 21, 32 << 20
+#: Bytes of text that are looked at together, and compressed bytes of the corpus for each group in which anchors or passages are compared.
+BATCH, SHARE = 1 << 21, 2 << 20
 _PLACE = (1 << 24) - 1
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _PASSAGE = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("windows", "<i4"), ("before", "<i4")])
@@ -96,21 +96,31 @@ def equal_strings(data: np.ndarray) -> np.ndarray:
 
 
 def repeated_spans(passages: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """Where strings in ``passages`` repeat earlier ones among them."""
+    """Where strings in ``passages`` repeat earlier ones among them.
+
+    Passages that are equal as a whole need no refinement, nor do those whose
+    anchor no different passage has.
+    """
     order = np.lexsort((passages["start"], passages["doc"]))
     passages, texts = passages[order], [texts[i] for i in order]
-    lengths = passages["windows"].astype(np.int64)
-    begins = np.cumsum([0, *[len(t) for t in texts]])[:-1]
-    number = equal_strings(np.frombuffer(b"".join(texts), np.uint8))
-    owner = np.repeat(np.arange(len(passages)), lengths)
-    shift = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    of_window = number[begins[owner] + shift]
-    _, first = np.unique(of_window, return_index=True)
-    again = np.ones(len(owner), bool)
-    again[first] = False
-    again = np.flatnonzero(again)
-    doc, start = passages["doc"][owner[again]], passages["start"][owner[again]] + shift[again]
-    return joined_spans(doc, start, start + LENGTH)
+    first: dict[tuple[bytes, int], int] = {}
+    whole = np.array([first.setdefault(k, i) != i for i, k in enumerate(zip(texts, passages["before"].tolist(), strict=True))])
+    copies = passages[whole]
+    spans = [(copies["doc"], copies["start"], copies["start"] + copies["windows"] - 1 + LENGTH)]
+    anchors, times = np.unique(passages["anchor"][~whole], return_counts=True)
+    mixed = np.flatnonzero(~whole & np.isin(passages["anchor"], anchors[times > 1]))
+    if len(mixed):
+        passages, texts = passages[mixed], [texts[i] for i in mixed]
+        lengths = passages["windows"].astype(np.int64)
+        begins = np.cumsum([0, *map(len, texts)])[:-1]
+        number = equal_strings(np.frombuffer(b"".join(texts), np.uint8))
+        owner = np.repeat(np.arange(len(passages)), lengths)
+        shift = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        again = np.ones(len(owner), bool)
+        again[np.unique(number[begins[owner] + shift], return_index=True)[1]] = False
+        start = passages["start"][owner[again]] + shift[again]
+        spans.append((passages["doc"][owner[again]], start, start + LENGTH))
+    return joined_spans(*map(np.concatenate, zip(*spans, strict=True)))
 
 
 def joined_spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -319,7 +329,7 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
         texts = texts.join(unordered, "place", "left_anti")
     batches = _batches(texts.select(F.col("place").alias("doc_id"), "text"))
     size = batches.agg(F.sum(F.length("data"))).first()[0] or 0
-    shares = max(8, 3 * size // SHARE)
+    shares = max(8, size // SHARE)
     found = _compared(_candidates(batches, _common_anchors(batches, shares), shares))
     spans = (
         narrow.select("place", "node").distinct().join(found.withColumnRenamed("doc_id", "place"), "place")
