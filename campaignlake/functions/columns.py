@@ -48,8 +48,8 @@ def iso_timestamp(text: Column) -> Column:
     """
     s = F.trim(text)
     pattern = (
-        r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2}))?(\.\d{1,6})?\d*"
-        r"\s*(Z|[+-]\d{2}(?::?\d{2})?)?$"
+        r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2})(?:(\.\d{1,6})\d*)?)?"
+        r"\s*(Z|[+-](?:0\d|1[0-8])(?::?[0-5]\d)?)?$"
     )
     ok = s.rlike(pattern)
 

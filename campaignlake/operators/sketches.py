@@ -1,14 +1,4 @@
-"""Distinct counting that stays accurate and memory-bounded at every group size.
-
-HyperLogLog++ keeps a fixed-size register array per group (tens of KB at
-the precisions used here), merged map-side, so it is cheap for a few large
-groups but wasteful for many small ones, and for small groups its error is
-dominated by register collisions (an undercount of one is a 1/n error).
-Groups are therefore split by their row count, an upper bound on their
-distinct values: groups below ``exact_below`` rows are counted exactly from
-their distinct (group, value) pairs, a shuffle bounded by ``exact_below``
-rows per group; only larger groups are sketched.
-"""
+"""Distinct counting in one pass and bounded memory."""
 
 from __future__ import annotations
 
@@ -18,24 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hybrid_distinct(
-    df: DataFrame, keys: Sequence[str], value: str, *, rsd: float, exact_below: int = 10_000, out: str = "approx"
-) -> DataFrame:
-    """Per ``keys``: distinct non-null ``value`` count, exact below ``exact_below`` rows, sketched above."""
-    keys = list(keys)
-    rows = df.where(F.col(value).isNotNull()).select(*keys, value)
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    small = sizes.where(F.col("n") < exact_below).select(*keys)
-    large = sizes.where(F.col("n") >= exact_below).select(*keys)
-    exact = (
-        rows.join(small, keys, "left_semi")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).cast("double").alias(out))
-    )
-    sketched = (
-        rows.join(large, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.approx_count_distinct(value, rsd).cast("double").alias(out))
-    )
-    return exact.unionByName(sketched)
+def distinct_estimate(df: DataFrame, keys: Sequence[str], value: str, *, precision: int = 16, out: str = "approx") -> DataFrame:
+    """Per ``keys``, the estimated number of different non-null values of ``value``.
+
+    Each group keeps one HyperLogLog sketch of ``2 ** precision`` registers,
+    merged before and after the shuffle. Small groups are held sparsely and
+    come out nearly exact; at precision 16 the standard error of large ones is
+    about 0.4 percent.
+    """
+    sketch = F.hll_sketch_agg(value, precision)
+    return df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.hll_sketch_estimate(sketch).cast("double").alias(out))

@@ -1,11 +1,8 @@
 """Sketch-based estimates: distinct reach, daily users, turnover quantiles and
 heavy holdings.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a relative
-standard deviation well inside each tolerance, so the per-group state is a
-fixed-size register array merged map-side, never a set of ids; small groups,
-where register collisions dominate the error, are recounted exactly
-(``operators.sketches``). Quantiles use the Greenwald-Khanna summary of
+Distinct counts use one HyperLogLog sketch per group, merged map-side, never a
+set of ids (``operators.sketches``). Quantiles use the Greenwald-Khanna summary of
 ``percentile_approx``.
 """
 
@@ -19,27 +16,25 @@ from pyspark.sql import functions as F
 
 from campaignlake.functions import days_ago
 from campaignlake.operators.activity import client_transaction_measures, turnover_measures
-from campaignlake.operators.sketches import hybrid_distinct
+from campaignlake.operators.sketches import distinct_estimate
 from campaignlake.plans.audiences import newest_segment_name, segment_or_unclassified
 
-REACH_RSD = 0.01
-DAILY_USERS_RSD = 0.005
 QUANTILE_ACCURACY = 200_000
 
 
-def campaign_reach_approx(tables: Mapping[str, DataFrame], *, rsd: float = REACH_RSD) -> DataFrame:
+def campaign_reach_approx(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per campaign, estimated distinct clients with at least one delivered mailing."""
     delivered = tables["mailing_events"].where(F.col("event_type") == "delivered").select("client_offer_id")
     reached = tables["client_offers"].select("client_offer_id", "campaign_id", "client_id").join(delivered, "client_offer_id", "left_semi")
-    return hybrid_distinct(reached, ["campaign_id"], "client_id", rsd=rsd, out="approx_clients")
+    return distinct_estimate(reached, ["campaign_id"], "client_id", out="approx_clients")
 
 
-def daily_app_users_approx(tables: Mapping[str, DataFrame], *, rsd: float = DAILY_USERS_RSD) -> DataFrame:
+def daily_app_users_approx(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per UTC day with events, estimated distinct app users (known clients or not)."""
     ev = tables["app_clickstream"].where(F.col("event_time").isNotNull()).select(
         F.to_date("event_time").alias("day"), "client_id"
     )
-    return hybrid_distinct(ev, ["day"], "client_id", rsd=rsd, out="approx_users")
+    return distinct_estimate(ev, ["day"], "client_id", out="approx_users")
 
 
 def turnover_quantiles_approx(

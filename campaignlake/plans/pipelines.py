@@ -206,10 +206,10 @@ def _task_record(run_id: str, task: str, status: str, rows: int | None, seconds:
         "dag_run_id": run_id,
         "execution_date": dt.datetime.now(dt.timezone.utc).isoformat(),
         "total_execution_time_sec": seconds,
-        "rows_client_offers": rows,
+        "rows_written": rows,
         "spark_app_name": f"{task}_app",
         "status": status,
-        "dataset_size": as_of.isoformat(),
+        "business_date": as_of.isoformat(),
     }
 
 
@@ -276,19 +276,17 @@ def daily_marketing_run(spark: SparkSession, root: str, out: str, *, as_of: dt.d
     finally:
         if log:
             records = spark.createDataFrame(log, _log_schema())
-            append_json_by_day(records.withColumn("day", F.lit(as_of)), f"{out}/run_log")
+            append_json_by_day(records.withColumn("day", F.substring("execution_date", 1, 10)), f"{out}/run_log")
     return spark.createDataFrame(list(written.items()), "mart string, rows bigint")
 
 
 def _log_schema():
     return parse_schema(
         "task_id string, dag_run_id string, execution_date string, total_execution_time_sec double, "
-        "rows_client_offers bigint, spark_app_name string, status string, dataset_size string"
+        "rows_written bigint, spark_app_name string, status string, business_date string"
     )
 
 
-
-
 def daily_mailing_run(spark: SparkSession, root: str, out: str, *, as_of: dt.date = AS_OF) -> DataFrame:
     """The batch's mailing stage: mailing base, send schedule and campaign
     readiness, each written whole under ``<out>/marts/``, then the

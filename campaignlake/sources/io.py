@@ -72,13 +72,13 @@ def write_parquet(df: DataFrame, path: str, *, mode: str = "overwrite", partitio
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read UTF-8 CSV with a header; an empty field is null."""
-    return spark.read.csv(path, schema=schema, header=True, escape='"', encoding="UTF-8", mode="PERMISSIVE")
+    """Read UTF-8 CSV with a header; an empty field is null, and quoted fields may hold line breaks."""
+    return spark.read.csv(path, schema=schema, header=True, escape='"', encoding="UTF-8", mode="PERMISSIVE", multiLine=True)
 
 
 def write_csv(df: DataFrame, path: str, *, mode: str = "overwrite") -> str:
-    """Write ``df`` as CSV with a header row and no index column."""
-    df.write.mode(mode).csv(path, header=True, escape='"')
+    """Write ``df`` as CSV with a header row and no index column; text keeps its outer spaces."""
+    df.write.mode(mode).csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return path
 
 
@@ -91,18 +91,26 @@ def read_jsonl(
     last_files: int | None = None,
     dag_run_id: str | None = None,
 ) -> DataFrame:
-    """Read JSON-lines files with a declared schema, skipping blank and malformed lines.
+    """Read JSON-lines files with a declared schema, skipping blank lines and those that aren't JSON.
 
+    A value that doesn't fit its column's type is null, and its record stays.
     ``last_files`` keeps only the last N files by name; ``dag_run_id`` keeps
     one run. Files are discovered recursively below ``path``.
     """
+    flat = [f for f in schema.fields if isinstance(f.dataType, T.AtomicType)]
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f in flat else f.dataType) for f in schema.fields])
+    record = F.from_json("value", as_text.add("_broken", T.StringType()), {"columnNameOfCorruptRecord": "_broken"})
     df = (
-        spark.read.schema(schema)
-        .option("mode", "DROPMALFORMED")
-        .option("recursiveFileLookup", "true")
+        spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", file_glob)
-        .json(path)
-        .withColumn("_file", F.col("_metadata.file_name"))
+        .text(path)
+        .where(F.trim("value") != "")
+        .select(record.alias("record"), F.col("_metadata.file_name").alias("_file"))
+        .where("record is not null and record._broken is null")
+        .select(
+            *[F.col(f"record.{f.name}").try_cast(f.dataType).alias(f.name) if f in flat else F.col(f"record.{f.name}") for f in schema.fields],
+            "_file",
+        )
     )
     if last_files is not None:
         names = df.select("_file").distinct().orderBy(F.col("_file").desc()).limit(last_files)
@@ -154,7 +162,7 @@ def repair_parquet_types(spark: SparkSession, src: str, table: str, out: str) ->
         fixed = raw
         for f in schema.fields:
             if isinstance(f.dataType, T.TimestampNTZType) and types.get(f.name) == "bigint":
-                micros = F.floor(F.col(f.name) / 1000).cast("long")
+                micros = F.expr(f"(`{f.name}` - pmod(`{f.name}`, 1000)) div 1000")
                 fixed = fixed.withColumn(f.name, F.timestamp_add("MICROSECOND", micros, F.lit(EPOCH_NTZ).cast("timestamp_ntz")))
         write_parquet(conform_table(fixed, table), out)
     finally:

@@ -27,12 +27,12 @@ def test_reach_and_daily_users_within_bounds(spark, data_root):
         assert all(abs(got[k] - v) <= 0.02 * v for k, v in exact.items())
 
 
-def test_sketch_path_for_large_groups(spark):
-    df = spark.range(200_000).select((F.col("id") % 2).alias("g"), F.col("id").alias("v"))
-    from campaignlake.operators.sketches import hybrid_distinct
+def test_distinct_estimate_of_small_and_large_groups(spark):
+    df = spark.range(200_050).select(F.least(F.col("id") / 100_000, F.lit(2)).cast("int").alias("g"), F.col("id").alias("v"))
+    from campaignlake.operators.sketches import distinct_estimate
 
-    got = {r["g"]: r["approx"] for r in hybrid_distinct(df, ["g"], "v", rsd=0.01, exact_below=1000).collect()}
-    assert all(abs(x - 100_000) <= 0.05 * 100_000 for x in got.values())
+    got = {r["g"]: r["approx"] for r in distinct_estimate(df.union(df), ["g"], "v").collect()}
+    assert round(got[2]) == 50 and all(abs(got[g] - 100_000) <= 0.02 * 100_000 for g in (0, 1))
 
 
 def test_turnover_quantiles_within_one_percent(spark, data_root):

@@ -23,7 +23,7 @@ def test_conform_adds_casts_orders_and_drops(spark):
 
 def test_csv_round_trip_keeps_header_nulls_and_quotes(spark, scratch):
     schema = parse_schema("id bigint, name string, amount double")
-    df = spark.createDataFrame([(1, 'a "quoted", name', 2.5), (2, None, None)], schema)
+    df = spark.createDataFrame([(1, 'a "quoted", name', 2.5), (2, None, None), (3, " outer spaces ", 1.0), (4, "two\nlines", 0.5)], schema)
     path = write_csv(df, os.path.join(scratch, "r"))
     back = read_csv(spark, path, schema)
     assert sorted(back.collect()) == sorted(df.collect())
@@ -42,6 +42,12 @@ def test_jsonl_skips_blank_and_broken_lines(spark, scratch):
     schema = parse_schema(RUN_METRIC_COLUMNS)
     rows = read_jsonl(spark, os.path.join(scratch, "log"), schema).collect()
     assert sorted(r["metric_id"] for r in rows) == [5, 5, 9]
+    odd = os.path.join(scratch, "odd")
+    os.makedirs(odd)
+    with open(os.path.join(odd, "etl_metrics_c.jsonl"), "w") as fh:
+        fh.write(json.dumps(dict(good, rows_clients="n/a", task_load=2.5)) + "\n")
+    kept = read_jsonl(spark, odd, schema).collect()
+    assert [(r["metric_id"], r["rows_clients"], r["task_load"]) for r in kept] == [(5, None, 2.5)]
     last = read_jsonl(spark, os.path.join(scratch, "log"), schema, last_files=1).collect()
     assert [r["dag_run_id"] for r in last] == ["other"]
     one_run = read_jsonl(spark, os.path.join(scratch, "log"), schema, dag_run_id="r").collect()
@@ -73,6 +79,8 @@ def test_iso_timestamp_forms(spark):
         "2025-03-01T10:00:00.5Z": dt.datetime(2025, 3, 1, 10, 0, 0, 500000),
         "2025-03-01T23:30:00-0130": dt.datetime(2025, 3, 2, 1),
         "n/a": None,
+        "2025-03-01 10:0099": None,
+        "2025-03-01 10:00:00+99:99": None,
         "2025-13-01 00:00:00": None,
         "": None,
     }

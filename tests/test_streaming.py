@@ -87,3 +87,13 @@ def test_windowed_daily_counts_emit_closed_days(spark, data_root, scratch):
     got = spark.read.parquet(f"{scratch}/w")
     assert got.count() > 0
     assert got.where("events < 1").count() == 0
+
+
+def test_stream_reads_a_table_of_part_files(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.001")
+    rows = spark.read.parquet(f"{root}/mailing_events.parquet")
+    rows.repartition(3).write.parquet(f"{scratch}/mailing_events.parquet")
+    for i, folder in enumerate((root, scratch)):
+        stream = jobs.file_stream(spark, folder, "mailing_events").writeStream.format("parquet").trigger(availableNow=True)
+        stream.option("checkpointLocation", f"{scratch}/ck{i}").start(f"{scratch}/out{i}").awaitTermination()
+        assert spark.read.parquet(f"{scratch}/out{i}").count() == rows.count()
