@@ -159,7 +159,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     A node is the MD5 of a text. Nodes whose texts are at least ``least``
     similar are linked, and the linked ones share a root. Two texts at the
     threshold fall in a common band with a chance of over 0.9999999. In each
-    band, all texts are compared with the first. Those that differ from it go
+    band, all texts are compared with the one that shares most bands. Those that differ from it go
     on to the next round, with twice as many to be compared with, until none
     are left. So a group of texts that are alike is never expanded into all
     its pairs.
@@ -167,10 +167,15 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     texts = docs.select(text_node(), "text", F.xxhash64("doc_id").alias("row"))
     bands = stored(_signed(texts), "signatures").select("node", F.explode("bands").alias("band"))
     links, wanted, leaders = None, None, 1
-    first = bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").select("band", "a")
-    waiting = bands
+    sizes = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("low < high")
+    shared = stored(bands.join(sizes.select("band", "n"), "band").distinct(), "shared_bands")
+    waiting = stored(shared.join(shared.groupBy("node").agg(F.sum("n").alias("weight")), "node").select("band", "node", "weight"), "waiting")
     while True:
-        open_ = stored(waiting.join(first, "band").where("node > a").select("band", "a", F.col("node").alias("b")).distinct(), "candidates")
+        # The text that most others share bands with is most likely to be what they were made from.
+        place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("weight"), "node"))
+        first = waiting.withColumn("place", place).where(F.col("place") <= leaders).select("band", F.col("node").alias("a"), F.col("weight").alias("its"))
+        later = (F.col("weight") < F.col("its")) | ((F.col("weight") == F.col("its")) & (F.col("node") > F.col("a")))
+        open_ = stored(waiting.join(first, "band").where(later).select("band", "a", F.col("node").alias("b"), "weight"), "candidates")
         pairs = open_.select("a", "b").distinct()
         if pairs.isEmpty():
             break
@@ -182,10 +187,8 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         found = stored(_verified(pairs, wanted, least), "links")
         links = found if links is None else links.union(found)
         done = open_.join(found, ["a", "b"], "left_semi").select("band", "b").union(open_.select("band", "a"))
-        waiting = stored(open_.select("band", "b").distinct().join(done, ["band", "b"], "left_anti").withColumnRenamed("b", "node"), "waiting")
-        leaders *= 2
-        place = F.row_number().over(Window.partitionBy("band").orderBy("node"))
-        first = waiting.withColumn("place", place).where(F.col("place") <= leaders).select("band", F.col("node").alias("a"))
+        left = open_.select("band", "b", "weight").distinct().join(done, ["band", "b"], "left_anti")
+        waiting, leaders = stored(left.withColumnRenamed("b", "node"), "waiting"), 2 * leaders
     empty = docs.sparkSession.createDataFrame([], "node binary, root binary")
     return empty if links is None else components(links)
 
