@@ -11,6 +11,8 @@ later point can be first.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,8 @@ SHINGLE, BANDS, ROWS = 5, 32, 4
 PLACES = BANDS * ROWS
 #: Words, and signed texts, that a worker remembers before it starts over.
 REMEMBERED = 200_000
+#: Characters of text in a block of texts that one task compares, and shingles that it looks at together.
+BLOCK, COLUMNS = 500_000, 2_048
 
 _ODD, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -111,7 +115,8 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """``node, bands`` for the texts of ``docs``; a copy that a worker has just seen is left out."""
+    """``node, size, bands`` for the texts of ``docs``; a copy that a worker has just seen is left out."""
+    schema = "node binary, size long, bands array<long>"
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
@@ -119,14 +124,16 @@ def _signed(docs: DataFrame) -> DataFrame:
             rows = []
             for node, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 if node not in seen:
-                    rows.append((node, band_hashes(text.as_py())))
                     seen.add(node)
+                    words = text.as_py()
+                    rows.append((node, len(words or ""), band_hashes(words)))
             if len(seen) > REMEMBERED:
                 seen.clear()
-            nodes, bands = zip(*rows, strict=True) if rows else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["node", "bands"])
+            columns = zip(*rows, strict=True) if rows else ((), (), ())
+            kinds = (pa.binary(), pa.int64(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["node", "size", "bands"])
 
-    return docs.select("node", "text").mapInArrow(sign, "node binary, bands array<long>")
+    return docs.select("node", "text").mapInArrow(sign, schema)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -148,6 +155,102 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInPandas(compare, "a binary, b binary")
 
 
+def _shared_counts(bags: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """How many shingles each two of ``bags`` have in common, repeated ones as often as both have them."""
+    # The first, second, ... occurrence of a shingle are elements of their own, so that bags become sets.
+    sizes = [int(counts.sum()) for _, counts in bags]
+    owner = np.repeat(np.arange(len(bags)), sizes)
+    element = np.concatenate([np.repeat(hashes, counts) for hashes, counts in bags])
+    starts = np.concatenate([np.repeat(np.cumsum(counts) - counts, counts) for _, counts in bags])
+    within = np.concatenate([np.arange(size) for size in sizes]) - starts
+    _, column, found = np.unique(element + within.astype(np.uint64) * _ODD, return_inverse=True, return_counts=True)
+    number = np.cumsum(found > 1) - 1
+    common = found[column] > 1
+    owner, column = owner[common], number[column[common]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(bags), len(bags)), np.float32)
+    for low in range(0, int(number[-1]) + 1 if len(number) else 0, COLUMNS):
+        i, j = np.searchsorted(column, (low, low + COLUMNS))
+        has = np.zeros((len(bags), COLUMNS), np.float32)
+        has[owner[i:j], column[i:j] - low] = 1
+        shared += has @ has.T
+    return shared
+
+
+def links_between(texts: list[str], roots: list, blocks: list[int], least: float) -> list[tuple[int, int]]:
+    """Places of similar ``texts`` that join different ``roots``, as few as join all that are linked.
+
+    If the texts come from two blocks, only those of different blocks are compared.
+    """
+    bags = [shingles(text) for text in texts]
+    sizes = np.array([counts.sum() for _, counts in bags], np.float64)
+    shared = _shared_counts(bags).astype(np.float64)
+    alike = shared / np.maximum(1, sizes[:, None] + sizes - shared) >= least
+    block = np.array(blocks)
+    if block.min() < block.max():
+        alike &= block[:, None] != block
+    group = np.unique(np.array([bytes(root).hex() for root in roots]), return_inverse=True)[1]
+    alike &= group[:, None] < group
+    links = []
+    for i in np.flatnonzero(alike.any(axis=1)):
+        while len(others := np.flatnonzero(alike[i] & (group != group[i]))):
+            links.append((int(i), int(others[0])))
+            group[group == group[others[0]]] = group[i]
+    return links
+
+
+def _rest_linked(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links ``a, b`` between ``members`` (``band, node, size, root``) of one band and different roots.
+
+    A band is cut into blocks of about ``BLOCK`` characters, and a task
+    compares two blocks. The texts of a band's largest root are only compared
+    with the others, not with each other.
+    """
+    parts = members.groupBy("band", "root").agg(
+        F.sum("size").alias("size"),
+        F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("node")).alias("x"),
+        F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("y"),
+    )
+    whole = parts.groupBy("band").agg(
+        F.count("*").alias("roots"),
+        F.sum("size").alias("size"),
+        F.max(F.struct("size", "root")).alias("main"),
+        *[F.bit_xor(c).alias(c) for c in ("x", "y")],
+        F.sum("n").alias("n"),
+    )
+    # Bands with the same members need one comparison.
+    once = whole.where("roots > 1").groupBy("n", "x", "y").agg(F.min(F.struct("band", "size", "main")).alias("of")).select("of.*")
+    small = F.col("size") <= BLOCK
+    cut = once.select(
+        "band",
+        F.when(~small, F.col("main.root")).alias("main"),
+        F.when(small, 1).otherwise(F.ceil((F.col("size") - F.col("main.size")) / BLOCK)).cast("int").alias("others"),
+        F.when(small, 0).otherwise(F.ceil(F.col("main.size") / BLOCK)).cast("int").alias("mains"),
+    )
+    others, mains = F.greatest("others", F.lit(1)), F.col("mains")
+    in_main = F.coalesce(F.col("root") == F.col("main"), F.lit(False))
+    spread = F.xxhash64("node", "band")
+    block = F.when(in_main, others + F.pmod(spread, F.greatest(mains, F.lit(1)))).otherwise(F.pmod(spread, others)).cast("int")
+    against = F.when(in_main, F.sequence(F.lit(0), others - 1)).otherwise(F.sequence(F.lit(0), others + mains - 1))
+    placed = members.join(cut, "band").select("band", "node", "root", block.alias("block"), F.explode(against).alias("against"))
+    tasks = placed.select(
+        F.struct("band", F.least("block", "against").alias("low"), F.greatest("block", "against").alias("high")).alias("task"), "node", "root", "block"
+    )
+
+    def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+        for _, group in groupby(rows, key=itemgetter(0)):
+            _, nodes, roots, blocks, its = zip(*group, strict=True)
+            links = links_between(its, roots, blocks, least)
+            if links:
+                yield pd.DataFrame([(nodes[i], nodes[j]) for i, j in links], columns=["a", "b"])
+
+    full = tasks.join(texts, "node").select(F.to_json("task").alias("task"), "node", "root", "block", "text")
+    return full.repartition("task").sortWithinPartitions("task").mapInPandas(compare, "a binary, b binary")
+
+
 def text_node() -> Column:
     """What stands for a text; null is the empty text."""
     return F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("node")
@@ -159,38 +262,26 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     A node is the MD5 of a text. Nodes whose texts are at least ``least``
     similar are linked, and the linked ones share a root. Two texts at the
     threshold fall in a common band with a chance of over 0.9999999. In each
-    band, all texts are compared with the one that shares most bands. Those that differ from it go
-    on to the next round, with twice as many to be compared with, until none
-    are left. So a group of texts that are alike is never expanded into all
-    its pairs.
+    band, all texts are first compared with the one that shares most bands,
+    which is most likely what they were made from. Only texts that this
+    leaves unconnected are then compared with each other, in blocks. So a
+    group of texts that are alike is never expanded into all its pairs, and
+    no link between two groups is lost.
     """
     texts = docs.select(text_node(), "text", F.xxhash64("doc_id").alias("row"))
-    bands = stored(_signed(texts), "signatures").select("node", F.explode("bands").alias("band"))
-    links, wanted, leaders = None, None, 1
+    bands = stored(_signed(texts), "signatures").select("node", "size", F.explode("bands").alias("band"))
     sizes = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("low < high")
     shared = stored(bands.join(sizes.select("band", "n"), "band").distinct(), "shared_bands")
-    waiting = stored(shared.join(shared.groupBy("node").agg(F.sum("n").alias("weight")), "node").select("band", "node", "weight"), "waiting")
-    while True:
-        # The text that most others share bands with is most likely to be what they were made from.
-        place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("weight"), "node"))
-        first = waiting.withColumn("place", place).where(F.col("place") <= leaders).select("band", F.col("node").alias("a"), F.col("weight").alias("its"))
-        later = (F.col("weight") < F.col("its")) | ((F.col("weight") == F.col("its")) & (F.col("node") > F.col("a")))
-        open_ = stored(waiting.join(first, "band").where(later).select("band", "a", F.col("node").alias("b"), "weight"), "candidates")
-        pairs = open_.select("a", "b").distinct()
-        if pairs.isEmpty():
-            break
-        if wanted is None:
-            # One row carries each text that is compared, however many copies it has.
-            nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-            carriers = texts.groupBy("node").agg(F.min("row").alias("row")).join(nodes, "node", "left_semi")
-            wanted = stored(texts.join(carriers, ["node", "row"]).select("node", "text"), "compared_texts")
-        found = stored(_verified(pairs, wanted, least), "links")
-        links = found if links is None else links.union(found)
-        done = open_.join(found, ["a", "b"], "left_semi").select("band", "b").union(open_.select("band", "a"))
-        left = open_.select("band", "b", "weight").distinct().join(done, ["band", "b"], "left_anti")
-        waiting, leaders = stored(left.withColumnRenamed("b", "node"), "waiting"), 2 * leaders
-    empty = docs.sparkSession.createDataFrame([], "node binary, root binary")
-    return empty if links is None else components(links)
+    weighed = shared.join(shared.groupBy("node").agg(F.sum("n").alias("weight")), "node")
+    hubs = weighed.groupBy("band").agg(F.max(F.struct("weight", "node")).alias("hub")).select("band", F.col("hub.node").alias("hub"))
+    waiting = stored(shared.join(hubs, "band").where("node != hub").select("band", "hub", "node", "size"), "waiting")
+    # One row carries each text that is compared, however many copies it has.
+    carriers = texts.groupBy("node").agg(F.min("row").alias("row")).join(shared.select("node").distinct(), "node", "left_semi")
+    compared = stored(texts.join(carriers, ["node", "row"]).dropDuplicates(["node"]).select("node", "text"), "compared_texts")
+    near_hubs = stored(_verified(waiting.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), compared, least), "links")
+    rooted = waiting.join(components(near_hubs), "node", "left").select("band", "node", "size", F.coalesce("root", "node").alias("root"))
+    others = stored(_rest_linked(stored(rooted, "rooted"), compared, least), "links")
+    return components(near_hubs.union(others))
 
 
 def duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:

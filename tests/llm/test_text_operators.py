@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from campaignlake.llm import near_dedup
 from campaignlake.llm.components import components
 from campaignlake.llm.line_dedup import drop_common_lines
 from campaignlake.llm.mixing import mix_domains
@@ -109,6 +110,26 @@ def test_near_duplicates_share_a_class(documents):
     assert similarity(shingles(near[0]), shingles(near[1])) > 0.8
 
 
+@pytest.mark.parametrize("block", [near_dedup.BLOCK, 8_000])
+def test_classes_of_barely_similar_texts_are_those_of_all_pairs(documents, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    draw, base, texts = random.Random(4), prose(5, 150).split(" "), []
+    for i in range(80):
+        words = list(base)
+        for k in range(draw.randrange(2, 9)):
+            words[draw.randrange(len(words))] = f"new{i}x{k}"
+        texts.append(" ".join(words))
+    bags, expected = [shingles(t) for t in texts], list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if similarity(bags[i], bags[j]) >= 0.8:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if c == high else c for c in expected]
+    assert 3 < len(set(expected)) < 70
+    found = duplicate_classes(documents(list(enumerate(texts)))).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(expected))
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {(r.node, r.root) for r in components(links).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
