@@ -8,14 +8,13 @@ while rates stay as near to 1 as they can.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.llm.storage import stored
@@ -34,7 +33,7 @@ def word_features(docs: DataFrame, keep: list[str]) -> DataFrame:
     ).drop("words")
 
 
-def fit_domains(docs: DataFrame, labelled: DataFrame, domains: int, most_labelled: int = 20_000) -> LogisticRegressionModel | None:
+def fit_domains(docs: DataFrame, labelled: DataFrame, most_labelled: int = 20_000) -> LogisticRegressionModel | None:
     """A classifier for ``labelled`` (``doc_id, domain`` from 0), from at most ``most_labelled`` rows chosen by hash.
 
     None if fewer than two domains have labelled documents.
@@ -47,25 +46,28 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: int, most_labelle
 
 
 def posteriors(docs: DataFrame, model: LogisticRegressionModel | None, domains: int, keep: list[str]) -> DataFrame:
-    """``keep`` and ``posterior``, an array with the share of each document in each domain; without a model all are in the first."""
+    """``keep`` and ``posterior``, an array with the share of each document in each domain, in whole thousandths.
+
+    Without a model all documents are in the first domain.
+    """
     if model is None:
         return docs.select(*keep, F.array(*[F.lit(float(k == 0)) for k in range(domains)]).alias("posterior"))
     shares = vector_to_array("probability")
     return model.transform(word_features(docs, keep)).select(
-        *keep, F.array(*[F.coalesce(F.get(shares, F.lit(k)), F.lit(0.0)) for k in range(domains)]).alias("posterior")
+        *keep, F.array(*[F.round(F.coalesce(F.get(shares, F.lit(k)), F.lit(0.0)), 3) for k in range(domains)]).alias("posterior")
     )
 
 
-def rates(posterior: np.ndarray, steps: Sequence[Sequence[float]]) -> np.ndarray:
-    """The rates of documents, a row of posteriors each: from 1, every step of the descent moves them and cuts them off at 0."""
-    found = np.ones(len(posterior))
-    for step in steps:
-        found = np.maximum(0.0, found - posterior @ np.asarray(step))
-    return found
+def rate(steps: Sequence[Sequence[float]]) -> Column:
+    """The rate of a document with the column ``posterior``: from 1, every step of the descent moves it and cuts it off at 0."""
+    if not steps:
+        return F.lit(1.0)
 
+    def move(found: Column, step: Column) -> Column:
+        along = sum((F.get("posterior", F.lit(k)) * F.get(step, F.lit(k)) for k in range(len(steps[0]))), F.lit(0.0))
+        return F.greatest(F.lit(0.0), found - along)
 
-def _matrix(posterior: pd.Series, domains: int) -> np.ndarray:
-    return np.concatenate(posterior.to_numpy()).reshape(-1, domains) if len(posterior) else np.zeros((0, domains))
+    return F.aggregate(F.array(*[F.array(*map(F.lit, step)) for step in steps]), F.lit(1.0), move)
 
 
 def fit_steps(shares: DataFrame, weights: Sequence[float]) -> list[list[float]]:
@@ -73,30 +75,23 @@ def fit_steps(shares: DataFrame, weights: Sequence[float]) -> list[list[float]]:
 
     It minimises the squared distance of each domain's expected tokens from
     its target, divided by the domain's tokens. As posteriors sum to 1, steps
-    of length 1 in the metric that weighs documents by tokens never overshoot.
+    of length 1 in the metric that weighs documents by tokens don't overshoot.
     The domain of the largest weight keeps its tokens; the others get their
-    share beside it, or all they have if that is less. One small sum comes to
-    the driver in each step.
+    share beside it, or all they have if that is less. One row of sums comes
+    to the driver in each step.
     """
-    domains = len(weights)
 
     def tokens(steps: list[list[float]]) -> np.ndarray:
-        def add(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = np.zeros(domains)
-            for batch in batches:
-                shares = _matrix(batch.posterior, domains)
-                total += (batch.n_tokens.to_numpy() * rates(shares, steps)) @ shares
-            yield pd.DataFrame({"domain": range(domains), "tokens": total})
-
-        sums = shares.mapInPandas(add, "domain int, tokens double").groupBy("domain").agg(F.sum("tokens").alias("tokens")).collect()
-        return np.array([r.tokens for r in sorted(sums, key=lambda r: r.domain)] or [0.0] * domains)
+        used = F.col("n_tokens") * rate(steps)
+        sums = shares.agg(*[F.coalesce(F.sum(used * F.get("posterior", F.lit(k))), F.lit(0.0)) for k in range(len(weights))])
+        return np.array(sums.first())
 
     there, main = tokens([]), int(np.argmax(weights))
     targets = np.minimum(there, np.array(weights) / weights[main] * there[main])
     steps: list[list[float]] = []
     now = there
     while len(steps) < MOST_STEPS:
-        miss = np.divide(now - targets, there, out=np.zeros(domains), where=there > 0)
+        miss = np.divide(now - targets, there, out=np.zeros(len(weights)), where=there > 0)
         if np.abs(miss).max() < CLOSE:
             break
         steps.append(miss.tolist())
@@ -114,15 +109,12 @@ def mix_domains(docs: DataFrame, labelled: DataFrame, weights: Sequence[float],
     others; null and empty texts have no tokens and the classifier's prior.
     Without labels of two domains all rates are 1.
     """
-    model = fit_domains(docs, labelled, len(weights))
+    model = fit_domains(docs, labelled)
     counted = docs.select("text", token_count(docs.sparkSession, "text", tokenizer).alias("n_tokens"))
-    steps = fit_steps(stored(posteriors(counted, model, len(weights), ["n_tokens"]), "domain_shares"), weights)
+    # Documents of equal posteriors have equal rates, so the fit needs only the sum of their tokens.
+    shares = posteriors(counted, model, len(weights), ["n_tokens"]).groupBy("posterior").agg(F.sum("n_tokens").alias("n_tokens"))
+    steps = fit_steps(stored(shares, "domain_shares"), weights)
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
     chance = F.pmod(F.xxhash64("doc.doc_id", "doc.text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-
-    @F.pandas_udf("double")
-    def rate(posterior: pd.Series) -> pd.Series:
-        return pd.Series(rates(_matrix(posterior, len(weights)), steps))
-
-    rated = posteriors(whole, model, len(weights), ["doc"]).withColumn("rate", rate("posterior"))
+    rated = posteriors(whole, model, len(weights), ["doc"]).withColumn("rate", rate(steps))
     return rated.withColumn("copies", F.floor(F.col("rate") + chance))
