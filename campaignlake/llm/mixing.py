@@ -8,29 +8,29 @@ while rates stay as near to 1 as they can.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from zlib import crc32
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.llm.storage import stored
 from campaignlake.llm.token_counts import token_count
 
-FEATURES = 1 << 16
-#: Steps after which the fit ends; a target is met when it is this close, as a share of the domain's tokens.
-MOST_STEPS, CLOSE = 30, 5e-3
+FEATURES = 1 << 15
+BREAKS = bytes.maketrans(b".,;:!?", b"      ")
+#: The fit ends after so many steps, or once all domains are this close to their targets, as a share of their tokens.
+MOST_STEPS, CLOSE = 30, 1e-3
 
 
-def word_features(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` and a hashed vector of the different words of each text; null texts have none."""
-    words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), "[\\s.,;:!?]+"))
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="features").transform(
-        docs.select(*keep, words.alias("words"))
-    ).drop("words")
+def word_buckets(text: str | None) -> list[int]:
+    """The buckets of the different words of a text, in order; null has none."""
+    words = set((text or "").lower().encode().translate(BREAKS).split())
+    return sorted({crc32(word) % FEATURES for word in words})
 
 
 def fit_domains(docs: DataFrame, labelled: DataFrame, most_labelled: int = 20_000) -> LogisticRegressionModel | None:
@@ -38,24 +38,32 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, most_labelled: int = 20_00
 
     None if fewer than two domains have labelled documents.
     """
+    features = F.udf(lambda text: SparseVector(FEATURES, found := word_buckets(text), [1.0] * len(found)), VectorUDT())
     sample = labelled.where("doc_id is not null and domain is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(most_labelled)
-    known = stored(word_features(docs.join(F.broadcast(sample), "doc_id"), ["domain"]), "labelled_features")
+    chosen = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", "domain")), "doc_id")
+    known = stored(chosen.select("domain", features("text").alias("features")), "labelled_features")
     if known.select("domain").distinct().count() < 2:
         return None
     return LogisticRegression(labelCol="domain", family="multinomial", regParam=0.003, maxIter=40, standardization=False).fit(known)
 
 
-def posteriors(docs: DataFrame, model: LogisticRegressionModel | None, domains: int, keep: list[str]) -> DataFrame:
-    """``keep`` and ``posterior``, an array with the share of each document in each domain, in whole thousandths.
-
-    Without a model all documents are in the first domain.
-    """
+def posterior(docs: DataFrame, model: LogisticRegressionModel | None, domains: int) -> Column:
+    """The share of the column ``text`` in each domain, in whole thousandths; without a model all texts are in the first."""
     if model is None:
-        return docs.select(*keep, F.array(*[F.lit(float(k == 0)) for k in range(domains)]).alias("posterior"))
-    shares = vector_to_array("probability")
-    return model.transform(word_features(docs, keep)).select(
-        *keep, F.array(*[F.round(F.coalesce(F.get(shares, F.lit(k)), F.lit(0.0)), 3) for k in range(domains)]).alias("posterior")
-    )
+        return F.array(*[F.lit(float(k == 0)) for k in range(domains)])
+    fitted = model.coefficientMatrix.toArray().T.astype(np.float32), model.interceptVector.toArray()
+    shared = docs.sparkSession.sparkContext.broadcast(fitted)
+
+    @F.pandas_udf("array<double>")
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        weights, start = shared.value
+        for texts in batches:
+            scores = np.array([start + weights[word_buckets(t)].sum(axis=0) for t in texts]).reshape(-1, len(start))
+            odds = np.zeros((len(texts), domains))
+            odds[:, : len(start)] = np.exp(scores - scores.max(axis=1, keepdims=True))
+            yield pd.Series(list((odds / odds.sum(axis=1, keepdims=True)).round(3)))
+
+    return judge("text")
 
 
 def rate(steps: Sequence[Sequence[float]]) -> Column:
@@ -73,29 +81,29 @@ def rate(steps: Sequence[Sequence[float]]) -> Column:
 def fit_steps(shares: DataFrame, weights: Sequence[float]) -> list[list[float]]:
     """Projected gradient descent for ``shares`` (``posterior, n_tokens``).
 
-    It minimises the squared distance of each domain's expected tokens from
-    its target, divided by the domain's tokens. As posteriors sum to 1, steps
-    of length 1 in the metric that weighs documents by tokens don't overshoot.
-    The domain of the largest weight keeps its tokens; the others get their
-    share beside it, or all they have if that is less. One row of sums comes
-    to the driver in each step.
+    It minimises the squared distance of the domains' expected tokens from
+    their targets, measured by the inverse of ``overlap``, the tokens that
+    each two domains share. In this measure a step of length 1 never
+    overshoots, and the first one meets all targets unless it cuts rates off
+    at 0. The domain of the largest weight keeps its tokens; the others get
+    their share beside it, or all they have if that is less. One row of sums
+    comes to the driver in each step.
     """
+    domains = range(len(weights))
+    share = [F.get("posterior", F.lit(k)) for k in domains]
 
-    def tokens(steps: list[list[float]]) -> np.ndarray:
-        used = F.col("n_tokens") * rate(steps)
-        sums = shares.agg(*[F.coalesce(F.sum(used * F.get("posterior", F.lit(k))), F.lit(0.0)) for k in range(len(weights))])
-        return np.array(sums.first())
+    def sums(parts: list[Column]) -> np.ndarray:
+        return np.array(shares.agg(*[F.coalesce(F.sum(F.col("n_tokens") * part), F.lit(0.0)) for part in parts]).first())
 
-    there, main = tokens([]), int(np.argmax(weights))
+    overlap = sums([share[j] * share[k] for j in domains for k in domains]).reshape(len(weights), -1)
+    there, main = sums(share), int(np.argmax(weights))
     targets = np.minimum(there, np.array(weights) / weights[main] * there[main])
+    least = CLOSE * np.maximum(there, 1)
     steps: list[list[float]] = []
-    now = there
-    while len(steps) < MOST_STEPS:
-        miss = np.divide(now - targets, there, out=np.zeros(len(weights)), where=there > 0)
-        if np.abs(miss).max() < CLOSE:
-            break
-        steps.append(miss.tolist())
-        now = tokens(steps)
+    before, now = np.full(len(weights), np.inf), there
+    while len(steps) < MOST_STEPS and (np.abs(now - targets) > least).any() and (np.abs(now - before) > least / 10).any():
+        steps.append((np.linalg.pinv(overlap, hermitian=True) @ (now - targets)).tolist())
+        before, now = now, sums([rate(steps) * part for part in share])
     return steps
 
 
@@ -109,12 +117,14 @@ def mix_domains(docs: DataFrame, labelled: DataFrame, weights: Sequence[float],
     others; null and empty texts have no tokens and the classifier's prior.
     Without labels of two domains all rates are 1.
     """
-    model = fit_domains(docs, labelled)
-    counted = docs.select("text", token_count(docs.sparkSession, "text", tokenizer).alias("n_tokens"))
+    whole = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+        posterior(docs, fit_domains(docs, labelled), len(weights)).alias("posterior"),
+        token_count(docs.sparkSession, "text", tokenizer).alias("n_tokens"),
+        (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))).alias("chance"),
+    )
+    judged = stored(whole, "judged_documents")
     # Documents of equal posteriors have equal rates, so the fit needs only the sum of their tokens.
-    shares = posteriors(counted, model, len(weights), ["n_tokens"]).groupBy("posterior").agg(F.sum("n_tokens").alias("n_tokens"))
-    steps = fit_steps(stored(shares, "domain_shares"), weights)
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
-    chance = F.pmod(F.xxhash64("doc.doc_id", "doc.text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    rated = posteriors(whole, model, len(weights), ["doc"]).withColumn("rate", rate(steps))
-    return rated.withColumn("copies", F.floor(F.col("rate") + chance))
+    shares = stored(judged.groupBy("posterior").agg(F.sum("n_tokens").alias("n_tokens")), "domain_shares")
+    rated = judged.select("doc", "posterior", rate(fit_steps(shares, weights)).alias("rate"), "chance")
+    return rated.select("doc", "posterior", "rate", F.floor(F.col("rate") + F.col("chance")).alias("copies"))
