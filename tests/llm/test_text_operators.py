@@ -18,7 +18,7 @@ from campaignlake.llm.near_dedup import duplicate_classes, keep_one_of_each, shi
 from campaignlake.llm.packing import choose_cuts, pack_documents
 from campaignlake.llm.quality import repeated_words, text_counts, text_verdict
 from campaignlake.llm.repeated_text import drop_repeated_text
-from campaignlake.llm.token_counts import count_tokens
+from campaignlake.llm.token_counts import count_tokens, token_count
 
 WORDS = [a + b for a in "bcdfglmnprst" for b in ("ale", "one", "Ite", "ára", "ush.", "漢", "😀x")]
 ODD = [(1, None), (2, ""), (3, " \n\n "), (4, "one"), (None, "no id at all"), (5, "a\tb<|endoftext|>c  d e"), (5, "a\tb<|endoftext|>c  d e")]
@@ -174,11 +174,11 @@ def test_mixing_meets_targets(documents, spark, tokenizer, weights):
     rows = [(i, prose(i, 100)) for i in range(60)] + [(100 + i, re.sub(r"\w+", "zork", prose(i, 100))) for i in range(60)] + ODD
     labels = spark.createDataFrame([(i, 0) for i in range(30)] + [(100 + i, 1) for i in range(30)], "doc_id long, domain int")
     mixed = mix_domains(documents(rows), labels, weights, tokenizer)
-    found = {r.doc_id: r for r in mixed.select("doc.doc_id", "posterior", "rate", "copies").collect()}
+    found = {r.doc_id: r for r in mixed.select("doc.doc_id", "rate", "copies").collect()}
     assert min(found[i].rate for i in range(60)) > 0.9 and max(found[100 + i].rate for i in range(60)) < 0.9
-    tokens = {r.doc_id: r.n_tokens for r in count_tokens(documents(rows), tokenizer).collect()}
-    shares = np.array([np.array(r.posterior) * tokens[i] for i, r in found.items()])
-    before, after = shares.sum(axis=0), np.array([r.rate for r in found.values()]) @ shares
+    used = mixed.select("posterior", "rate", token_count(spark, "doc.text", tokenizer).alias("n_tokens")).collect()
+    before = sum(np.array(r.posterior) * r.n_tokens for r in used)
+    after = sum(np.array(r.posterior) * r.n_tokens * r.rate for r in used)
     assert after == pytest.approx([before[0], before[0] * weights[1] / weights[0]], rel=0.02)
     alone = mix_domains(documents(rows), labels.where("domain = 0"), weights, tokenizer)
     assert alone.where(F.col("rate") != 1).count() == 0
