@@ -27,10 +27,16 @@ BREAKS = bytes.maketrans(b".,;:!?", b"      ")
 MOST_STEPS, CLOSE = 30, 1e-3
 
 
-def word_buckets(text: str | None) -> list[int]:
-    """The buckets of the different words of a text, in order; null has none."""
+def word_buckets(text: str | None) -> np.ndarray:
+    """The bucket of each different word of a text; null has none."""
     words = set((text or "").lower().encode().translate(BREAKS).split())
-    return sorted({crc32(word) % FEATURES for word in words})
+    return np.fromiter(map(crc32, words), np.uint32, len(words)) % FEATURES
+
+
+def word_features(text: str | None) -> SparseVector:
+    """How many different words of a text fall into each bucket."""
+    found, times = np.unique(word_buckets(text), return_counts=True)
+    return SparseVector(FEATURES, found.tolist(), times.astype(float).tolist())
 
 
 def fit_domains(docs: DataFrame, labelled: DataFrame, most_labelled: int = 20_000) -> LogisticRegressionModel | None:
@@ -38,7 +44,7 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, most_labelled: int = 20_00
 
     None if fewer than two domains have labelled documents.
     """
-    features = F.udf(lambda text: SparseVector(FEATURES, found := word_buckets(text), [1.0] * len(found)), VectorUDT())
+    features = F.udf(word_features, VectorUDT())
     sample = labelled.where("doc_id is not null and domain is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(most_labelled)
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", "domain")), "doc_id")
     known = stored(chosen.select("domain", features("text").alias("features")), "labelled_features")
