@@ -26,6 +26,8 @@ from campaignlake.llm.storage import stored
 LENGTH, PART = 100, 32
 #: Bytes of text that are looked at together, and compressed bytes of the corpus for each group in which anchors or passages are compared.
 BATCH, SHARE = 1 << 21, 2 << 20
+#: Bytes of text whose anchors are looked for at once; places within them must fit into ``_PLACE``.
+PIECE = 1 << 22
 _PLACE = (1 << 24) - 1
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _PASSAGE = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("windows", "<i4"), ("before", "<i4")])
@@ -42,7 +44,18 @@ class Passages(NamedTuple):
 
 
 def find_passages(data: np.ndarray, ends: np.ndarray) -> Passages:
-    """All 100-byte strings of ``data`` within texts that end at ``ends``, by anchor."""
+    """All 100-byte strings of ``data`` within texts that end at ``ends``, by anchor.
+
+    Pieces overlap by 99 bytes, so that each string is whole in one of them.
+    """
+    pieces = []
+    for begin in range(0, max(len(data) - LENGTH + 1, 1), PIECE):
+        found = _passages_of_piece(data[begin : begin + PIECE + LENGTH - 1], ends - begin)
+        pieces.append((found.anchors, *(places + begin for places in found[1:])))
+    return Passages(*map(np.concatenate, zip(*pieces, strict=True)))
+
+
+def _passages_of_piece(data: np.ndarray, ends: np.ndarray) -> Passages:
     count = len(data) - LENGTH + 1
     none = np.zeros(0, np.int64)
     if count < 1:

@@ -152,6 +152,15 @@ def test_repeated_passages_go(documents):
     assert drop_repeated_text(documents([])).count() == 0
 
 
+def test_passages_far_into_a_long_text_go(documents):
+    passage, long = prose(9, 40)[:150], np.random.default_rng(3).bytes(17 << 19).hex()
+    rows = [(1, passage), (2, f"{long}{passage}{long[:50]}{passage[:120]}")]
+    got = {r.doc_id: r for r in drop_repeated_text(documents(rows)).collect()}
+    size = len(passage.encode())
+    again = len(long) + size + 50
+    assert [(s.start, s.end) for s in got[2].spans] == [(len(long), len(long) + size), (again, again + len(passage[:120].encode()))]
+
+
 def test_text_counts():
     assert text_counts(None) == text_counts("") == (0, 0, 0, 0, 0)
     assert text_counts("é b#\n é b#\né b#\n\n") == (6, 9, 3, 1, 6)
