@@ -6,12 +6,15 @@ bucket is split by the buckets of the positions further on, so that the depth
 doubles each time. Only strings that may be repeated get that far. Every
 100-byte string has an anchor, the smallest of the hashes of its 32-byte
 parts, and equal strings have equal anchors; strings whose anchor stands only
-once in the corpus are unique.
+once in the corpus are unique. Where very many passages share an anchor, as
+around a common phrase, their strings are compared by MD5 instead, so that no
+group has to hold all those passages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import md5
 from typing import NamedTuple
 
 import numpy as np
@@ -29,9 +32,12 @@ BATCH, SHARE = 1 << 21, 2 << 20
 #: Bytes of text whose anchors are looked for at once; places within them must fit into ``_PLACE``.
 PIECE = 1 << 22
 _PLACE = (1 << 24) - 1
+#: An anchor is crowded if it counts more than ``CROWD`` times; each batch that has it counts once, and once more for every ``STEP`` passages.
+CROWD, STEP = 512, 32
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _PASSAGE = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("windows", "<i4"), ("before", "<i4")])
 _SPAN = np.dtype([("doc", "<i8"), ("start", "<i8"), ("end", "<i8")])
+_STRING = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc", "<i8"), ("start", "<i8")])
 
 
 class Passages(NamedTuple):
@@ -136,6 +142,26 @@ def repeated_spans(passages: np.ndarray, texts: list[bytes]) -> np.ndarray:
     return joined_spans(*map(np.concatenate, zip(*spans, strict=True)))
 
 
+def strings_of(passages: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    """Every 100-byte string of ``passages`` with its MD5."""
+    lengths = passages["windows"].astype(np.int64)
+    strings = np.zeros(lengths.sum(), _STRING)
+    digests = b"".join(md5(t[i : i + LENGTH]).digest() for t, n in zip(texts, lengths.tolist(), strict=True) for i in range(n))
+    strings["high"], strings["low"] = np.frombuffer(digests, "<u8").reshape(-1, 2).T
+    strings["doc"] = np.repeat(passages["doc"], lengths)
+    strings["start"] = np.repeat(passages["start"] - np.cumsum(lengths) + lengths, lengths) + np.arange(len(strings))
+    return strings
+
+
+def split_repeats(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest of each group of equal ``strings``, and the spans of the others."""
+    strings = strings[np.lexsort((strings["start"], strings["doc"], strings["low"], strings["high"]))]
+    first = np.ones(len(strings), bool)
+    first[1:] = (strings["high"][1:] != strings["high"][:-1]) | (strings["low"][1:] != strings["low"][:-1])
+    again = strings[~first]
+    return strings[first], joined_spans(again["doc"], again["start"], again["start"] + LENGTH)
+
+
 def joined_spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Spans of equal length or sorted, with those that touch or overlap made one."""
     order = np.lexsort((start, doc))
@@ -196,7 +222,8 @@ def _by_share(anchors: np.ndarray, shares: int) -> Iterator[tuple[int, np.ndarra
     share = (anchors >> np.uint64(24)) % np.uint64(shares)
     order = np.argsort(share, kind="stable")
     found, starts = np.unique(share[order], return_index=True)
-    yield from zip(found.tolist(), np.split(order, starts[1:]), strict=True)
+    if len(found):
+        yield from zip(found.tolist(), np.split(order, starts[1:]), strict=True)
 
 
 def _rows(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -207,33 +234,39 @@ def _rows(rows: list[tuple], schema: str) -> pa.RecordBatch:
 
 
 def _common_anchors(batches: DataFrame, shares: int) -> DataFrame:
-    """``batch, anchors``: the anchors of each batch that stand in another one too."""
+    """``batch, anchors, crowded``: the anchors of each batch that stand in another one too, and those that are crowded."""
+    back = "batch long, anchors binary, crowded binary"
     out = "share long, batch long, anchors binary"
 
     def send(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in rows:
             for name, *batch in zip(*(c.to_pylist() for c in part.columns), strict=True):
-                anchors = np.unique(Batch(*batch).passages().anchors)
+                anchors, times = np.unique(Batch(*batch).passages().anchors, return_counts=True)
+                anchors = np.repeat(anchors, 1 + times // STEP)
                 yield _rows([(s, name, anchors[i].tobytes()) for s, i in _by_share(anchors, shares)], out)
 
     def compare(part: pa.Table) -> pa.Table:
         each = [np.frombuffer(a, "<u8") for a in part.column("anchors").to_pylist()]
         found, times = np.unique(np.concatenate(each), return_counts=True)
-        common = found[times > 1]
-        rows = [(b, a[np.isin(a, common, assume_unique=True)].tobytes()) for b, a in zip(part.column("batch").to_pylist(), each, strict=True)]
-        return pa.Table.from_batches([_rows([r for r in rows if r[1]], "batch long, anchors binary")])
+        common, crowded = found[times > 1], found[times > CROWD]
+        rows = [(b, np.intersect1d(a, common).tobytes(), np.intersect1d(a, crowded).tobytes()) for b, a in zip(part.column("batch").to_pylist(), each, strict=True)]
+        return pa.Table.from_batches([_rows([r for r in rows if r[1]], back)])
 
     sent = batches.select("batch", "ids", "sizes", "data").mapInArrow(send, out)
-    return sent.groupBy("share").applyInArrow(compare, "batch long, anchors binary")
+    return sent.groupBy("share").applyInArrow(compare, back)
 
 
 def _candidates(batches: DataFrame, common: DataFrame, shares: int) -> DataFrame:
-    """``share, passages, texts``: passages with repeated anchors, each text once a batch; share -1 holds spans already known to repeat."""
+    """``share, passages, texts``: passages with repeated anchors, each text once a batch.
+
+    Share -1 holds spans already known to repeat, and shares below it the
+    strings of passages with crowded anchors, each once a batch.
+    """
     out = "share long, passages binary, texts binary"
 
     def send(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in rows:
-            for ids, sizes, data, anchors in zip(*(c.to_pylist() for c in part.columns), strict=True):
+            for ids, sizes, data, anchors, crowded in zip(*(c.to_pylist() for c in part.columns), strict=True):
                 batch = Batch(ids, sizes, data)
                 found = batch.passages()
                 known, times = np.unique(found.anchors, return_counts=True)
@@ -253,13 +286,17 @@ def _candidates(batches: DataFrame, common: DataFrame, shares: int) -> DataFrame
                 passages["start"], passages["before"] = found.firsts[chosen] - begin, found.places[chosen] - found.firsts[chosen]
                 passages["windows"] = found.lasts[chosen] - found.firsts[chosen] + 1
                 once = passages[list(first.values())]
-                rows_out = [(s, once[i].tobytes(), b"".join(texts[j] for j in i)) for s, i in _by_share(once["anchor"], shares)]
+                many = np.isin(once["anchor"], np.frombuffer(b"".join(crowded or []), "<u8"))
+                few = np.flatnonzero(~many)
+                rows_out = [(s, once[few[i]].tobytes(), b"".join(texts[j] for j in few[i])) for s, i in _by_share(once["anchor"][few], shares)]
+                strings, repeats = split_repeats(strings_of(once[many], [texts[j] for j in np.flatnonzero(many)]))
+                rows_out += [(-2 - s, strings[i].tobytes(), b"") for s, i in _by_share(strings["high"], shares)]
                 copies = passages[again]
                 spans = joined_spans(copies["doc"], copies["start"], copies["start"] + copies["windows"] - 1 + LENGTH)
-                yield _rows([*rows_out, (-1, spans.tobytes(), b"")], out)
+                yield _rows([*rows_out, (-1, spans.tobytes() + repeats.tobytes(), b"")], out)
 
-    replies = common.groupBy("batch").agg(F.collect_list("anchors").alias("anchors"))
-    return stored(batches.join(replies, "batch", "left").select("ids", "sizes", "data", "anchors").mapInArrow(send, out), "repeated_candidates")
+    replies = common.groupBy("batch").agg(F.collect_list("anchors").alias("anchors"), F.collect_list("crowded").alias("crowded"))
+    return stored(batches.join(replies, "batch", "left").select("ids", "sizes", "data", "anchors", "crowded").mapInArrow(send, out), "repeated_candidates")
 
 
 def _compared(candidates: DataFrame) -> DataFrame:
@@ -277,13 +314,18 @@ def _compared(candidates: DataFrame) -> DataFrame:
             at += windows - 1 + LENGTH
         return pa.Table.from_batches([spans(repeated_spans(passages, texts))])
 
+    def compare_strings(part: pa.Table) -> pa.Table:
+        strings = np.concatenate([np.frombuffer(p, _STRING) for p in part.column("passages").to_pylist()])
+        return pa.Table.from_batches([spans(split_repeats(strings)[1])])
+
     def known(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in rows:
             for found in part.column(0).to_pylist():
                 yield spans(np.frombuffer(found, _SPAN))
 
     compared = candidates.where("share >= 0").groupBy("share").applyInArrow(compare, out)
-    return compared.union(candidates.where("share < 0").select("passages").mapInArrow(known, out))
+    strings = candidates.where("share < -1").select("share", "passages").groupBy("share").applyInArrow(compare_strings, out)
+    return compared.union(strings).union(candidates.where("share = -1").select("passages").mapInArrow(known, out))
 
 
 def _cut(rows: DataFrame) -> DataFrame:

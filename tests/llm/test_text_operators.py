@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from campaignlake.llm import near_dedup
+from campaignlake.llm import near_dedup, repeated_text
 from campaignlake.llm.components import components
 from campaignlake.llm.line_dedup import drop_common_lines
 from campaignlake.llm.mixing import mix_domains
@@ -138,18 +138,41 @@ def test_components_follow_long_chains(spark):
 def test_repeated_passages_go(documents):
     passage = prose(9, 60)
     rows = [*ODD, (11, prose(1, 90) + passage), (8, passage[:150] + prose(2, 50)), (12, passage), (13, passage), (9, "ab" * 400), (10, prose(4, 30) + passage[10:140] + "é")]
-    got = {r.doc_id: r for r in drop_repeated_text(documents(rows)).collect()}
+    check_repeats(rows, drop_repeated_text(documents(rows)))
+    assert drop_repeated_text(documents([])).count() == 0
+
+
+def check_repeats(rows, result):
+    """Compares ``result`` with a search through all strings of ``rows``, by id and MD5, null ids last."""
+    got = {(r.doc_id, r.n_bytes, r.kept): r for r in result.collect()}
     seen = set()
-    for doc_id, text in sorted(((i, t) for i, t in set(rows) if i is not None), key=lambda r: r[0]):
-        data = (text or "").encode()
+    texts = {(i is None, i or 0, hashlib.md5((t or "").encode()).digest(), (t or "").encode()) for i, t in rows}
+    for no_id, doc_id, _, data in sorted(texts):
         gone = bytearray(len(data))
         for i in range(len(data) - 99):
             if data[i : i + 100] in seen:
                 gone[i : i + 100] = b"\1" * 100
             seen.add(data[i : i + 100])
-        assert got[doc_id].kept == bytes(b for b, g in zip(data, gone, strict=True) if not g)
-        assert [(s.start, s.end) for s in got[doc_id].spans] == [m.span() for m in re.finditer(b"\1+", bytes(gone))]
-    assert drop_repeated_text(documents([])).count() == 0
+        kept = bytes(b for b, g in zip(data, gone, strict=True) if not g)
+        found = got[None if no_id else doc_id, len(data), kept]
+        assert [(s.start, s.end) for s in found.spans] == [m.span() for m in re.finditer(b"\1+", bytes(gone))]
+
+
+def test_no_group_holds_all_contexts_of_a_common_phrase(documents, monkeypatch):
+    monkeypatch.setattr(repeated_text, "BATCH", 20_000)
+    monkeypatch.setattr(repeated_text, "CROWD", 8, raising=False)
+    compared, largest = repeated_text._compared, []
+
+    def watched(candidates):
+        groups = candidates.where("share >= 0").groupBy("share").agg(F.sum(F.length("texts")).alias("size"))
+        largest.append(groups.agg(F.max("size")).first()[0] or 0)
+        return compared(candidates)
+
+    monkeypatch.setattr(repeated_text, "_compared", watched)
+    phrase = prose(7, 40)[:90]
+    rows = [(i, prose(1000 + i, 40) + phrase + prose(2000 + max(i, 20), 40)) for i in range(400)]
+    check_repeats(rows, drop_repeated_text(documents(rows)))
+    assert largest[0] < 20_000
 
 
 def test_passages_far_into_a_long_text_go(documents):
