@@ -365,9 +365,8 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
     ``doc_id, n_bytes, spans`` (the ``start`` and ``end`` of each removed
     stretch) and ``kept``, the bytes that stay; these may end within a
     character. Null texts are empty. Rows that repeat both id and text are one
-    document and have the same result. Where rows with different texts share
-    an id, or have none, their order is unknown: unless such a text is a copy,
-    it stays whole and isn't compared.
+    document and have the same result. Different texts with the same id are
+    ordered by their MD5, and those without an id come last.
     """
     rows = docs.select(
         "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("place"), F.coalesce("text", F.lit("")).alias("text")
@@ -379,16 +378,19 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
     copies = large.join(first, "node").where("place > first").select("place", "node", F.lit(0).cast("long").alias("start"), "end").distinct()
 
     texts = rows.where(F.octet_length("text") >= LENGTH).groupBy("node").agg(F.min("place").alias("place"), F.first("text").alias("text"))
-    unordered = stored(large.select("place", "node").distinct().groupBy("place").count().where("count > 1").select("place"), "shared_ids")
-    if not unordered.isEmpty():
-        texts = texts.join(unordered, "place", "left_anti")
-    batches = _batches(texts.select(F.col("place").alias("doc_id"), "text"))
+    # Ids number the texts in their order, unless some texts share one.
+    numbers = large.groupBy("node").agg(F.min("place").alias("place")).withColumn("number", F.col("place"))
+    if (numbers.groupBy("place").count().agg(F.max("count")).first()[0] or 0) > 1:
+        numbers = stored(numbers.orderBy("place", "node").withColumn("number", F.monotonically_increasing_id()), "text_order")
+        texts = texts.join(numbers.select("node", "number"), "node")
+    else:
+        texts = texts.withColumn("number", F.col("place"))
+    batches = _batches(texts.select(F.col("number").alias("doc_id"), "text"))
     size = batches.agg(F.sum(F.length("data"))).first()[0] or 0
     shares = max(8, size // SHARE)
     found = _compared(_candidates(batches, _common_anchors(batches, shares), shares))
     spans = (
-        narrow.select("place", "node").distinct().join(found.withColumnRenamed("doc_id", "place"), "place")
-        .join(copies.select("place", "node"), ["place", "node"], "left_anti").unionByName(copies)
+        numbers.join(found.withColumnRenamed("doc_id", "number"), "number").select("place", "node", "start", "end").unionByName(copies)
         .groupBy("place", "node").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     )
     return _cut(rows.join(stored(spans, "repeated_spans"), ["place", "node"], "left"))

@@ -158,6 +158,12 @@ def check_repeats(rows, result):
         assert [(s.start, s.end) for s in found.spans] == [m.span() for m in re.finditer(b"\1+", bytes(gone))]
 
 
+def test_repeats_go_from_texts_that_share_an_id_or_have_none(documents):
+    a, b, c = (prose(i, 30) for i in (21, 22, 23))
+    rows = [(5, a + b), (5, b + c), (5, "short"), (None, c + a), (None, "x" * 300), (None, "short"), (7, a + a), (9, a + b), (None, b + c)]
+    check_repeats(rows, drop_repeated_text(documents(rows)))
+
+
 def test_no_group_holds_all_contexts_of_a_common_phrase(documents, monkeypatch):
     monkeypatch.setattr(repeated_text, "BATCH", 20_000)
     monkeypatch.setattr(repeated_text, "CROWD", 8, raising=False)
