@@ -84,16 +84,16 @@ def rate(steps: Sequence[Sequence[float]]) -> Column:
     return F.aggregate(F.array(*[F.array(*map(F.lit, step)) for step in steps]), F.lit(1.0), move)
 
 
-def fit_steps(shares: DataFrame, weights: Sequence[float]) -> list[list[float]]:
+def fit_steps(shares: DataFrame, weights: Sequence[float], repeat: bool = True) -> list[list[float]]:
     """Projected gradient descent for ``shares`` (``posterior, n_tokens``).
 
     It minimises the squared distance of the domains' expected tokens from
     their targets, measured by the inverse of ``overlap``, the tokens that
     each two domains share. In this measure a step of length 1 never
     overshoots, and the first one meets all targets unless it cuts rates off
-    at 0. The domain of the largest weight keeps its tokens; the others get
-    their share beside it, or all they have if that is less. One row of sums
-    comes to the driver in each step.
+    at 0. Of the domains that have tokens, the one of the largest weight keeps
+    them, and the others get their share beside it. Unless ``repeat``, that is
+    at most what they have. One row of sums comes to the driver in each step.
     """
     domains = range(len(weights))
     share = [F.get("posterior", F.lit(k)) for k in domains]
@@ -102,8 +102,12 @@ def fit_steps(shares: DataFrame, weights: Sequence[float]) -> list[list[float]]:
         return np.array(shares.agg(*[F.coalesce(F.sum(F.col("n_tokens") * part), F.lit(0.0)) for part in parts]).first())
 
     overlap = sums([share[j] * share[k] for j in domains for k in domains]).reshape(len(weights), -1)
-    there, main = sums(share), int(np.argmax(weights))
-    targets = np.minimum(there, np.array(weights) / weights[main] * there[main])
+    there = sums(share)
+    reachable = np.where(there > 0, weights, 0.0)
+    main = int(np.argmax(reachable))
+    targets = reachable / (reachable[main] or 1) * there[main]
+    if not repeat:
+        targets = np.minimum(there, targets)
     least = CLOSE * np.maximum(there, 1)
     steps: list[list[float]] = []
     before, now = np.full(len(weights), np.inf), there
@@ -113,7 +117,7 @@ def fit_steps(shares: DataFrame, weights: Sequence[float]) -> list[list[float]]:
     return steps
 
 
-def mix_domains(docs: DataFrame, labelled: DataFrame, weights: Sequence[float], tokenizer: str) -> DataFrame:
+def mix_domains(docs: DataFrame, labelled: DataFrame, weights: Sequence[float], tokenizer: str, repeat: bool = True) -> DataFrame:
     """How often to use each row of ``docs`` so that domains stand in the ratio of ``weights``.
 
     ``labelled`` has ``doc_id, domain`` for some documents, domains counted
@@ -121,7 +125,9 @@ def mix_domains(docs: DataFrame, labelled: DataFrame, weights: Sequence[float],
     whole part of the rate, and one more with the chance of the rest, decided
     by a hash of the row. Repeated rows and null ids get rates like any
     others; null and empty texts have no tokens and the classifier's prior.
-    Without labels of two domains all rates are 1.
+    Without labels of two domains all rates are 1. A scarce domain gets rates
+    above 1; with ``repeat`` off, for uses that take no document twice, it
+    keeps what it has instead.
     """
     whole = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
@@ -132,5 +138,5 @@ def mix_domains(docs: DataFrame, labelled: DataFrame, weights: Sequence[float],
     judged = stored(whole, "judged_documents")
     # Documents of equal posteriors have equal rates, so the fit needs only the sum of their tokens.
     shares = stored(judged.groupBy("posterior").agg(F.sum("n_tokens").alias("n_tokens")), "domain_shares")
-    rated = judged.select("doc", "posterior", rate(fit_steps(shares, weights)).alias("rate"), "chance")
+    rated = judged.select("doc", "posterior", rate(fit_steps(shares, weights, repeat)).alias("rate"), "chance")
     return rated.select("doc", "posterior", "rate", F.floor(F.col("rate") + F.col("chance")).alias("copies"))

@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the mixing rates keep. None is repeated, so that ids stay unique."""
-    mixed = mix_domains(docs, labelled_domains(spark, sf_dir), DOMAIN_WEIGHTS, tokenizer_file())
+    mixed = mix_domains(docs, labelled_domains(spark, sf_dir), DOMAIN_WEIGHTS, tokenizer_file(), repeat=False)
     return mixed.where("copies > 0").select("doc.*")
 
 

@@ -222,5 +222,14 @@ def test_mixing_meets_targets(documents, spark, tokenizer, weights):
     assert alone.where(F.col("rate") != 1).count() == 0
 
 
+def test_scarce_domains_are_repeated(documents, spark, tokenizer):
+    rows = [(i, prose(i, 100)) for i in range(60)] + [(100 + i, re.sub(r"\w+", "zork", prose(i, 100))) for i in range(20)]
+    labels = spark.createDataFrame([(i, int(i >= 100)) for i, _ in rows if i % 2], "doc_id long, domain int")
+    mixed = mix_domains(documents(rows), labels, (0.6, 0.4), tokenizer)
+    used = mixed.select("posterior", "rate", token_count(spark, "doc.text", tokenizer).alias("n_tokens")).collect()
+    good, scarce = sum(np.array(r.posterior) * r.n_tokens * r.rate for r in used)
+    assert scarce / good == pytest.approx(0.4 / 0.6, rel=0.02)
+
+
 def test_digests_are_stable():
     assert hashlib.sha256(shingles("a b c d e f")[0].tobytes()).hexdigest() == hashlib.sha256(shingles("A  b c\nd e F")[0].tobytes()).hexdigest()
