@@ -96,7 +96,7 @@ def fit_steps(shares: DataFrame, weights: Sequence[float], repeat: bool = True)
     at most what they have. One row of sums comes to the driver in each step.
     """
     domains = range(len(weights))
-    share = [F.get("posterior", F.lit(k)) for k in domains]
+    share = [F.get("posterior", F.lit(k)) if weights[k] else F.lit(0.0) for k in domains]
 
     def sums(parts: list[Column]) -> np.ndarray:
         return np.array(shares.agg(*[F.coalesce(F.sum(F.col("n_tokens") * part), F.lit(0.0)) for part in parts]).first())
@@ -117,6 +117,11 @@ def fit_steps(shares: DataFrame, weights: Sequence[float], repeat: bool = True)
     return steps
 
 
+def unwanted(weights: Sequence[float]) -> Column:
+    """Whether a document with the column ``posterior`` more likely belongs to domains of weight 0 than to others."""
+    return sum((F.get("posterior", F.lit(k)) for k, weight in enumerate(weights) if not weight), F.lit(0.0)) > 0.5
+
+
 def mix_domains(docs: DataFrame, labelled: DataFrame, weights: Sequence[float], tokenizer: str, repeat: bool = True) -> DataFrame:
     """How often to use each row of ``docs`` so that domains stand in the ratio of ``weights``.
 
@@ -127,16 +132,20 @@ def mix_domains(docs: DataFrame, labelled: DataFrame, weights: Sequence[float],
     others; null and empty texts have no tokens and the classifier's prior.
     Without labels of two domains all rates are 1. A scarce domain gets rates
     above 1; with ``repeat`` off, for uses that take no document twice, it
-    keeps what it has instead.
+    keeps what it has instead. Documents that most likely belong to a domain of
+    weight 0 have the rate 0, and don't count for the others.
     """
+    model = fit_domains(docs, labelled)
     whole = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
-        posterior(docs, fit_domains(docs, labelled), len(weights)).alias("posterior"),
+        posterior(docs, model, len(weights)).alias("posterior"),
         token_count(docs.sparkSession, "text", tokenizer).alias("n_tokens"),
         (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))).alias("chance"),
     )
     judged = stored(whole, "judged_documents")
     # Documents of equal posteriors have equal rates, so the fit needs only the sum of their tokens.
     shares = stored(judged.groupBy("posterior").agg(F.sum("n_tokens").alias("n_tokens")), "domain_shares")
-    rated = judged.select("doc", "posterior", rate(fit_steps(shares, weights, repeat)).alias("rate"), "chance")
+    out = unwanted(weights) if model else F.lit(False)
+    fitted = rate(fit_steps(shares.where(~out), weights, repeat))
+    rated = judged.select("doc", "posterior", F.when(out, 0.0).otherwise(fitted).alias("rate"), "chance")
     return rated.select("doc", "posterior", "rate", F.floor(F.col("rate") + F.col("chance")).alias("copies"))

@@ -33,8 +33,8 @@ URL_RULES = (
     Rule("net", "/fr/", BLOCK),
 )
 
-#: Weights of the domains that ``labelled_domains`` tells apart.
-DOMAIN_WEIGHTS = (0.96, 0.02, 0.02)
+#: Weights of the domains that ``labelled_domains`` tells apart. Toxic text isn't wanted at all.
+DOMAIN_WEIGHTS = (0.96, 0.02, 0.0)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

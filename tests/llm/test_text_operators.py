@@ -17,6 +17,7 @@ from campaignlake.llm.mixing import mix_domains
 from campaignlake.llm.near_dedup import duplicate_classes, keep_one_of_each, shingles, signature, similarity
 from campaignlake.llm.packing import choose_cuts, pack_documents
 from campaignlake.llm.quality import repeated_words, text_counts, text_verdict
+from campaignlake.llm.queries import DOMAIN_WEIGHTS
 from campaignlake.llm.repeated_text import drop_repeated_text
 from campaignlake.llm.token_counts import count_tokens, token_count
 
@@ -231,5 +232,16 @@ def test_scarce_domains_are_repeated(documents, spark, tokenizer):
     assert scarce / good == pytest.approx(0.4 / 0.6, rel=0.02)
 
 
+@pytest.mark.parametrize("repeat", [True, False])
+def test_toxic_texts_go_even_if_few(documents, spark, tokenizer, repeat):
+    """Half of the documents have labels; the others are judged like them. The word for toxic text is made up."""
+    rows = [(i, prose(i, 100)) for i in range(300)] + [(1000 + i, re.sub(r"\w+", "zork", prose(i, 60))) for i in range(8)]
+    labels = spark.createDataFrame([(i, 2 * int(i >= 1000)) for i, _ in rows if i % 2], "doc_id long, domain int")
+    mixed = mix_domains(documents(rows), labels, DOMAIN_WEIGHTS, tokenizer, repeat)
+    rates = {r.doc_id: r.rate for r in mixed.select("doc.doc_id", "rate").collect()}
+    assert max(rates[i] for i in rates if i >= 1000) < 0.01
+    assert min(rates[i] for i in rates if i < 1000) > 0.95
+
+
 def test_digests_are_stable():
     assert hashlib.sha256(shingles("a b c d e f")[0].tobytes()).hexdigest() == hashlib.sha256(shingles("A  b c\nd e F")[0].tobytes()).hexdigest()
