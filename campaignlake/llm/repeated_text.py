@@ -247,9 +247,9 @@ def _common_anchors(batches: DataFrame, shares: int) -> DataFrame:
 
     def compare(part: pa.Table) -> pa.Table:
         each = [np.frombuffer(a, "<u8") for a in part.column("anchors").to_pylist()]
-        found, times = np.unique(np.concatenate(each), return_counts=True)
-        common, crowded = found[times > 1], found[times > CROWD]
-        rows = [(b, np.intersect1d(a, common).tobytes(), np.intersect1d(a, crowded).tobytes()) for b, a in zip(part.column("batch").to_pylist(), each, strict=True)]
+        _, place, times = np.unique(np.concatenate(each), return_inverse=True, return_counts=True)
+        counts = np.split(times[place], np.cumsum([len(a) for a in each])[:-1])
+        rows = [(b, a[n > 1].tobytes(), a[n > CROWD].tobytes()) for b, a, n in zip(part.column("batch").to_pylist(), each, counts, strict=True)]
         return pa.Table.from_batches([_rows([r for r in rows if r[1]], back)])
 
     sent = batches.select("batch", "ids", "sizes", "data").mapInArrow(send, out)
