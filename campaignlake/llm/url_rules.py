@@ -40,7 +40,7 @@ class Node:
 
 
 class RuleTrie:
-    """Finds the longest rule for a host and path. Of rules that are alike, a block goes before an allow."""
+    """Finds the longest rule for a host and path. Of equally long ones that with the longer host counts, and of rules that are alike a block."""
 
     def __init__(self, rules: Sequence[Rule]):
         self.root = Node()
@@ -110,7 +110,7 @@ def _judge_by_join(urls: DataFrame, rules: Sequence[Rule], default: str) -> Data
     table = urls.sparkSession.createDataFrame([(r.host.lower(), r.path, r.text, r.verdict) for r in rules], "on string, start string, rule string, verdict string")
     labels = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    rank = F.struct(F.length("rule").alias("length"), (F.col("verdict") == BLOCK).alias("block"), "rule", "verdict")
+    rank = F.struct(F.length("rule").alias("length"), F.length("on").alias("host_length"), (F.col("verdict") == BLOCK).alias("block"), "rule", "verdict")
     best = (
         urls.select("host", "path").distinct().withColumn("on", F.explode(parents)).join(table, "on")
         .where(F.col("path").startswith(F.col("start")))

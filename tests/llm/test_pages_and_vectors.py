@@ -9,11 +9,12 @@ from campaignlake.llm.url_rules import Rule, judge_urls
 from campaignlake.llm.vector_search import top_vectors
 from campaignlake.llm.warc import Bundle, read_archive, write_archive
 
-RULES = [Rule("com", "/", "allow"), Rule("ex.com", "/en", "block"), Rule("www.ex.com", "/en/a", "allow"), Rule("ex.com", "/en", "allow")]
+RULES = [Rule("com", "/", "allow"), Rule("ex.com", "/en", "block"), Rule("www.ex.com", "/en/a", "allow"), Rule("ex.com", "/en", "allow"), Rule("com", "/ab", "block"), Rule("b.com", "/", "allow")]
 URLS = {
     None: (None, "allow"), "": (None, "allow"), "no scheme.com/": (None, "allow"), "http://EX.com/en": ("ex.com/en", "block"),
     "http://a.ex.com/english?x": ("ex.com/en", "block"), "http://www.ex.com/en/ab#x": ("www.ex.com/en/a", "allow"),
     "http://notex.com/en": ("com/", "allow"), "http://ex.com?u=/en": (None, "allow"), "http://ex.com:80/en": (None, "allow"),
+    "http://b.com/abc": ("b.com/", "allow"),
 }
 
 
