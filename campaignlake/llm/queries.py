@@ -20,9 +20,11 @@ from campaignlake.llm.packing import pack_documents
 from campaignlake.llm.quality import text_verdict
 from campaignlake.llm.repeated_text import drop_repeated_text
 from campaignlake.llm.token_counts import count_tokens
+from campaignlake.llm.toxicity import fit_toxicity, toxicity
 from campaignlake.llm.url_rules import ALLOW, BLOCK, Rule, judge_urls
 from campaignlake.llm.vector_search import top_vectors
 from campaignlake.llm.warc import read_archive, write_archive
+from campaignlake.llm.whitening import fit_whitening, identity_error, whiten
 from campaignlake.sources.io import workspace
 
 URL_RULES = (
@@ -113,3 +115,29 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return kept.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's share in up to 32 principal components, each scaled to unit variance."""
+    rows = table(spark, root, "embeddings")
+    fitted = fit_whitening(rows.select("embedding"))
+    shares = F.array(*[F.lit(float(v / fitted.variance)) for v in fitted.values]).cast("array<double>")
+    found = whiten(rows, fitted).select("row.vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return found.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(identity_error(rows.select("embedding"), fitted)).alias("identity_error"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic. The labels of every fifth document are held out, so that the scores can be judged."""
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    score = toxicity(docs, *fit_toxicity(docs, labels.where(~held_out)))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
