@@ -26,25 +26,16 @@ from campaignlake.llm.storage import stored
 
 SHINGLE, BANDS, ROWS = 5, 32, 4
 PLACES = BANDS * ROWS
-#: Words, and signed texts, that a worker remembers before it starts over.
+#: Signed texts that a worker remembers before it starts over.
 REMEMBERED = 200_000
-#: Characters of text in a block of texts that one task compares, and shingles that it looks at together.
-BLOCK, COLUMNS = 500_000, 2_048
+#: Characters, and texts, in a block of texts that one task compares.
+BLOCK, MOST_TEXTS = 500_000, 1_000
+#: Shingles, and texts, that it looks at together.
+COLUMNS, TOGETHER = 2_048, 256
 
 _ODD, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-_words = _WordHashes()
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * _STEP
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -58,7 +49,7 @@ def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     fewer than five words is one shingle; one without words has none.
     """
     words = (text or "").lower().split()
-    hashes = np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     size = min(SHINGLE, len(words))
     if not size:
         return hashes, np.zeros(0, np.int64)
@@ -115,7 +106,10 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """``node, size, bands`` for the texts of ``docs``; a copy that a worker has just seen is left out."""
+    """``node, size, bands`` for the texts of ``docs``; a copy that a worker has just seen is left out.
+
+    The size is a text's share of a block: its characters, but so many at least that no block holds more than ``MOST_TEXTS``.
+    """
     schema = "node binary, size long, bands array<long>"
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +120,7 @@ def _signed(docs: DataFrame) -> DataFrame:
                 if node not in seen:
                     seen.add(node)
                     words = text.as_py()
-                    rows.append((node, len(words or ""), band_hashes(words)))
+                    rows.append((node, max(BLOCK // MOST_TEXTS, len(words or "")), band_hashes(words)))
             if len(seen) > REMEMBERED:
                 seen.clear()
             columns = zip(*rows, strict=True) if rows else ((), (), ())
@@ -185,18 +179,21 @@ def links_between(texts: list[str], roots: list, blocks: list[int], least: float
     """
     bags = [shingles(text) for text in texts]
     sizes = np.array([counts.sum() for _, counts in bags], np.float64)
-    shared = _shared_counts(bags).astype(np.float64)
-    alike = shared / np.maximum(1, sizes[:, None] + sizes - shared) >= least
+    shared = _shared_counts(bags)
     block = np.array(blocks)
-    if block.min() < block.max():
-        alike &= block[:, None] != block
-    group = np.unique(np.array([bytes(root).hex() for root in roots]), return_inverse=True)[1]
-    alike &= group[:, None] < group
-    links = []
-    for i in np.flatnonzero(alike.any(axis=1)):
-        while len(others := np.flatnonzero(alike[i] & (group != group[i]))):
-            links.append((int(i), int(others[0])))
-            group[group == group[others[0]]] = group[i]
+    first = np.unique(np.array([bytes(root).hex() for root in roots]), return_inverse=True)[1]
+    group, links = first.copy(), []
+    for low in range(0, len(bags), TOGETHER):
+        part = slice(low, low + TOGETHER)
+        common = shared[part].astype(np.float64)
+        alike = common / np.maximum(1, sizes[part, None] + sizes - common) >= least
+        if block.min() < block.max():
+            alike &= block[part, None] != block
+        alike &= first[part, None] < first
+        for i in np.flatnonzero(alike.any(axis=1)):
+            while len(others := np.flatnonzero(alike[i] & (group != group[low + i]))):
+                links.append((int(low + i), int(others[0])))
+                group[group == group[others[0]]] = group[low + i]
     return links
 
 

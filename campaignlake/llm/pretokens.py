@@ -18,7 +18,7 @@ from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
 #: Pre-tokens that needed merging and are remembered by a worker before it starts over.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -82,7 +82,7 @@ class Vocabulary:
 
 
 class _Remembering(dict):
-    """Values by pre-token; those outside the vocabulary are made when first seen."""
+    """Token ids by pre-token; those outside the vocabulary are made when first seen."""
 
     def __init__(self, known: dict, make):
         super().__init__(known)
@@ -107,7 +107,6 @@ class Encoder:
         self._special_ids = vocabulary.special
         core = tiktoken.Encoding("merges", pat_str=r"\s+|\S+", mergeable_ranks=vocabulary.ranks, special_tokens={})
         self._merge = core._core_bpe.encode_single_piece
-        self._counts = _Remembering(dict.fromkeys(vocabulary.whole, 1), lambda p: len(self._merge(p.encode())))
         self._ids = _Remembering({s: self._packed([i]) for s, i in vocabulary.whole.items()}, lambda p: self._packed(self._merge(p.encode())))
 
     @staticmethod
@@ -127,7 +126,7 @@ class Encoder:
     def count(self, text: str | None) -> int:
         """How many tokens ``text`` has; null has none."""
         parts = self._parts(text or "")
-        return len(parts) // 2 + sum(sum(map(self._counts.__getitem__, self._pieces(p))) for p in parts[::2])
+        return len(parts) // 2 + sum(sum(map(len, map(self._ids.__getitem__, self._pieces(p)))) for p in parts[::2]) // 4
 
     def ids(self, text: str | None) -> bytes:
         """The token ids of ``text`` as little-endian unsigned 32-bit numbers; null has none."""

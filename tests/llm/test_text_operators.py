@@ -245,3 +245,19 @@ def test_toxic_texts_go_even_if_few(documents, spark, tokenizer, repeat):
 
 def test_digests_are_stable():
     assert hashlib.sha256(shingles("a b c d e f")[0].tobytes()).hexdigest() == hashlib.sha256(shingles("A  b c\nd e F")[0].tobytes()).hexdigest()
+
+
+def test_short_texts_of_one_template_are_compared_in_bounded_blocks(documents, monkeypatch):
+    """Texts that are 0.77 similar share bands without being duplicates."""
+    compare, most = near_dedup.links_between, 3 * near_dedup.MOST_TEXTS
+
+    def bounded(texts, *rest):
+        if len(texts) > most:
+            raise MemoryError(f"{len(texts)} texts in a block")
+        return compare(texts, *rest)
+
+    monkeypatch.setattr(near_dedup, "links_between", bounded)
+    template = " ".join("abcdefghijklmnopqrstuvwx")
+    rows = [(i, f"{template} {i} {i + 1}a {i}b") for i in range(5000)] + [(6000, f"{template} 7 8a 7c")]
+    found = {r.doc_id: r.class_id for r in duplicate_classes(documents(rows)).collect()}
+    assert found == {i: 7 if i == 6000 else i for i, _ in rows}
