@@ -43,13 +43,13 @@ def iso_timestamp(text: Column) -> Column:
 
     Accepts ``YYYY-MM-DD HH:MM[:SS]`` with ``T`` or a space as separator, an
     optional fraction and an optional offset (``Z``, ``+HH:MM``, ``+HHMM``,
-    ``+HH``), which is applied. Out-of-range fields give null. Pure expression
-    work: no Python runs per row.
+    ``+HH``), which is applied. Out-of-range fields, outer spaces and line
+    breaks give null. Pure expression work: no Python runs per row.
     """
-    s = F.trim(text)
+    s = text
     pattern = (
-        r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2})(?:(\.\d{1,6})\d*)?)?"
-        r"\s*(Z|[+-](?:0\d|1[0-8])(?::?[0-5]\d)?)?$"
+        r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::([0-5]\d)(?:(\.\d{1,6})\d*)?)?"
+        r"(Z|[+-](?:0\d|1[0-8])(?::?[0-5]\d)?)?\z"
     )
     ok = s.rlike(pattern)
 

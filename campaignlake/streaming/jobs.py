@@ -35,15 +35,15 @@ BATCH = "batch_id"
 def file_stream(spark: SparkSession, folder: str, table: str, *, glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` under ``folder`` with its declared schema.
 
-    A table is a file ``<table>.parquet``, a folder of that name with part
-    files, or several of either whose names begin with the table's. ``glob``
-    selects by another name; ``max_files`` caps files per micro-batch.
+    A table is a file ``<table>.parquet`` or a folder of that name with part
+    files. ``glob`` selects files by another name; ``max_files`` caps files
+    per micro-batch.
     """
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # As a pattern, the path may name a single file too, which a stream refuses otherwise.
-    return reader.parquet(f"{folder}/{glob or f'{table}*.parque[t]'}")
+    return reader.parquet(f"{folder}/{glob or f'{table}.parque[t]'}")
 
 
 def _versioned_sink(out: str, build: Callable[[DataFrame], DataFrame] | None = None):

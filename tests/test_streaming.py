@@ -12,10 +12,11 @@ from tests.compare import rows_match
 
 
 def split_copy(src_root, table, folder, parts, only=None, prefix=None):
-    """Copy a table as ``parts`` files, rows in reverse order so late rows come first.
+    """Copy a table as a folder of ``parts`` files, rows in reverse order so late rows come first.
 
     ``only`` writes just that part, named with ``prefix`` instead of the table name.
     """
+    folder = os.path.join(folder, f"{table}.parquet")
     os.makedirs(folder, exist_ok=True)
     t = pq.read_table(os.path.join(src_root, f"{table}.parquet"))
     t = t.take(list(range(t.num_rows - 1, -1, -1)))
@@ -97,3 +98,14 @@ def test_stream_reads_a_table_of_part_files(spark, data_root, scratch):
         stream = jobs.file_stream(spark, folder, "mailing_events").writeStream.format("parquet").trigger(availableNow=True)
         stream.option("checkpointLocation", f"{scratch}/ck{i}").start(f"{scratch}/out{i}").awaitTermination()
         assert spark.read.parquet(f"{scratch}/out{i}").count() == rows.count()
+
+
+def test_a_stream_reads_the_named_table_only(spark, data_root, scratch):
+    root = os.path.join(data_root, "odd")
+    split_copy(root, "app_clickstream", scratch, 2)
+    for neighbour in ("app_clickstream_archive.parquet", "app_clickstream2.parquet"):
+        pq.write_table(pq.read_table(os.path.join(root, "app_clickstream.parquet")), os.path.join(scratch, neighbour))
+    rows = jobs.file_stream(spark, scratch, "app_clickstream")
+    query = rows.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start(f"{scratch}/read")
+    jobs.run_to_completion(query)
+    assert spark.read.parquet(f"{scratch}/read").count() == read_table(spark, root, "app_clickstream").count()
