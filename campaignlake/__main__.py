@@ -21,7 +21,7 @@ from campaignlake.sources.io import write_parquet
 
 
 def job_names() -> list[str]:
-    return sorted(n for n, f in vars(jobs).items() if callable(f) and not n.startswith("_") and getattr(f, "__module__", "").startswith("campaignlake") and n not in {"table_job", "workspace"})
+    return sorted(n for n, f in vars(jobs).items() if callable(f) and not n.startswith("_") and getattr(f, "__module__", "").startswith("campaignlake") and n not in {"Tables", "table_job", "workspace"})
 
 
 def main(argv: list[str] | None = None) -> int:

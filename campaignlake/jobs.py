@@ -10,9 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaignlake.plans import audiences, campaigns, clients, estimates, mailing, model, operations, pipelines, quality, reports
+from campaignlake.plans import (
+    archive,
+    audiences,
+    campaigns,
+    clients,
+    estimates,
+    identity,
+    mailing,
+    model,
+    operations,
+    pipelines,
+    quality,
+    reports,
+    responses,
+    runs,
+)
 from campaignlake.plans.base import table_job
 from campaignlake.sources.io import workspace
+from campaignlake.sources.tables import Tables
 from campaignlake.streaming import jobs as streams
 
 # Audiences
@@ -31,6 +47,7 @@ high_value_clients_top1000 = table_job(clients.high_value_clients_top1000)
 latest_client_contact = table_job(clients.latest_client_contact)
 latest_client_segment = table_job(clients.latest_client_segment)
 client_activity_features = table_job(clients.client_activity_features)
+client_identity_groups = table_job(identity.client_identity_groups)
 
 # Campaigns
 campaign_performance_dashboard = table_job(campaigns.campaign_performance_dashboard)
@@ -40,6 +57,8 @@ duplicate_client_offers = table_job(campaigns.duplicate_client_offers)
 expired_offer_cleanup_candidate = table_job(campaigns.expired_offer_cleanup_candidate)
 campaign_event_funnel = table_job(campaigns.campaign_event_funnel)
 offer_status_expiry_merge = table_job(campaigns.offer_status_expiry_merge)
+conversion_by_past_segment = table_job(responses.conversion_by_past_segment)
+campaign_app_response = table_job(responses.campaign_app_response)
 
 # Mailing
 mailing_base = table_job(mailing.mailing_base)
@@ -126,6 +145,18 @@ def daily_mailing_run(spark: SparkSession, root: str) -> DataFrame:
     return pipelines.daily_mailing_run(spark, root, workspace(spark, "daily_mailing_run"))
 
 
+def mart_job_run(spark: SparkSession, root: str, **params) -> DataFrame:
+    return runs.mart_job_run(spark, root, workspace(spark, "mart_job_run"), **params)
+
+
+def client_audience_membership(spark: SparkSession, root: str, **params) -> DataFrame:
+    return runs.client_audience_membership(spark, root, workspace(spark, "client_audience_membership"), **params)
+
+
+def event_archive_load(spark: SparkSession, root: str) -> DataFrame:
+    return archive.event_archive_load(Tables(spark, root), workspace(spark, "event_archive_load"))
+
+
 def campaign_funnel_stream(spark: SparkSession, root: str) -> DataFrame:
     return streams.campaign_funnel_stream_job(spark, root, workspace(spark, "campaign_funnel_stream"))
 

@@ -42,7 +42,9 @@ def load_events(events: DataFrame, out: str, name: str) -> None:
     days = [r.day for r in dated.select("day").distinct().collect()]
     held = archived_events(spark, out, name).where(F.col("day").isin([d for d in days if d]) | F.col("day").isNull()).select(key)
     fresh = dated.join(held, key, "left_anti").dropDuplicates([key])
-    fresh.select(*events.columns, "day", F.lit(load).alias("load")).write.mode("append").partitionBy("day", "load").parquet(f"{out}/{name}/data")
+    # Few files for each day, but several for a day with very many events.
+    placed = fresh.select(*events.columns, "day", F.lit(load).alias("load")).hint("rebalance", "day")
+    placed.write.mode("append").partitionBy("day", "load").parquet(f"{out}/{name}/data")
     publish(spark, f"{out}/{name}", load)
 
 

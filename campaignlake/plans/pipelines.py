@@ -196,6 +196,22 @@ AUDIENCE_STAGE: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def shared_inputs(spark: SparkSession, root: str, out: str, as_of: dt.date) -> Tables:
+    """The source tables, with what many marts aggregate from them written once under ``out``.
+
+    These are the de-duplicated holding-day rollup of transactions, the same
+    for app events by client, day and screen, and the per-client features.
+    """
+    tables = Tables(spark, root)
+    rollups = {
+        ROLLUP: write_parquet(holding_day_activity(tables["account_transactions"]), f"{out}/{ROLLUP}"),
+        APP_ROLLUP: write_parquet(client_day_screen_activity(tables["app_clickstream"]), f"{out}/{APP_ROLLUP}"),
+    }
+    rolled = {name: spark.read.parquet(path) for name, path in rollups.items()}
+    features = write_parquet(clients.client_activity_features(Tables(spark, root, rolled), as_of=as_of), f"{out}/client_activity_features")
+    return Tables(spark, root, {**rolled, "client_activity_features": spark.read.parquet(features)})
+
+
 def _run_mart(build, tables, as_of):
     return build(tables, as_of=as_of) if "as_of" in inspect.signature(build).parameters else build(tables)
 
@@ -248,15 +264,7 @@ def daily_marketing_run(spark: SparkSession, root: str, out: str, *, as_of: dt.d
         return spark.read.parquet(f"{out}/marts/{name}")
 
     try:
-        # Shared inputs, written once and read by every mart: the de-duplicated
-        # holding-day rollup of transactions, then the per-client features built from it.
-        rollups = {
-            ROLLUP: write_parquet(holding_day_activity(tables["account_transactions"]), f"{out}/marts/{ROLLUP}"),
-            APP_ROLLUP: write_parquet(client_day_screen_activity(tables["app_clickstream"]), f"{out}/marts/{APP_ROLLUP}"),
-        }
-        rolled = {name: spark.read.parquet(path) for name, path in rollups.items()}
-        features = write_parquet(clients.client_activity_features(Tables(spark, root, rolled), as_of=as_of), f"{out}/marts/client_activity_features")
-        staged = Tables(spark, root, {**rolled, "client_activity_features": spark.read.parquet(features)})
+        staged = shared_inputs(spark, root, f"{out}/marts", as_of)
         build_stage(AUDIENCE_STAGE, staged)
         enforce(
             quality.audience_checks(

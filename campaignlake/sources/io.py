@@ -94,30 +94,32 @@ def read_jsonl(
     """Read JSON-lines files with a declared schema, skipping blank lines and those that aren't JSON.
 
     A value that doesn't fit its column's type is null, and its record stays.
-    ``last_files`` keeps only the last N files by name; ``dag_run_id`` keeps
-    one run. Files are discovered recursively below ``path``.
+    ``last_files`` reads only the last N files by name, whatever they hold;
+    ``dag_run_id`` keeps one run. Files are found in all folders below
+    ``path``, whose names don't count.
     """
+    paths = [path]
+    if last_files is not None:
+        # Only the listing is read here, not the files.
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", file_glob).load(path).select("path")
+        paths = [r.path for r in listed.orderBy(F.substring_index("path", "/", -1).desc(), F.desc("path")).limit(last_files).collect()]
     flat = [f for f in schema.fields if isinstance(f.dataType, T.AtomicType)]
     as_text = T.StructType([T.StructField(f.name, T.StringType() if f in flat else f.dataType) for f in schema.fields])
     record = F.from_json("value", as_text.add("_broken", T.StringType()), {"columnNameOfCorruptRecord": "_broken"})
     df = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", file_glob)
-        .text(path)
+        .text(paths)
         .where(F.trim("value") != "")
-        .select(record.alias("record"), F.col("_metadata.file_name").alias("_file"))
+        .select(record.alias("record"))
         .where("record is not null and record._broken is null")
         .select(
             *[F.col(f"record.{f.name}").try_cast(f.dataType).alias(f.name) if f in flat else F.col(f"record.{f.name}") for f in schema.fields],
-            "_file",
         )
     )
-    if last_files is not None:
-        names = df.select("_file").distinct().orderBy(F.col("_file").desc()).limit(last_files)
-        df = df.join(F.broadcast(names), "_file", "left_semi")
     if dag_run_id is not None:
         df = df.where(F.col("dag_run_id") == dag_run_id)
-    return df.drop("_file")
+    return df
 
 
 def append_json_by_day(df: DataFrame, path: str, day: str = "day") -> str:

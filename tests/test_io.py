@@ -82,6 +82,9 @@ def test_iso_timestamp_forms(spark):
         "2025-03-01 10:0099": None,
         "2025-03-01 10:00:00+99:99": None,
         "2025-13-01 00:00:00": None,
+        " 2025-03-01 10:00:00": None,
+        "2025-03-01 10:00:00\n": None,
+        "2025-03-01 10:00:60": None,
         "": None,
     }
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "t string")
