@@ -18,7 +18,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaignlake.llm.storage import stored
+from campaignlake.llm.storage import releasing, stored
 from campaignlake.llm.token_counts import token_count
 
 FEATURES = 1 << 15
@@ -61,6 +61,7 @@ def posterior(docs: DataFrame, model: LogisticRegressionModel | None, domains: i
     shared = docs.sparkSession.sparkContext.broadcast(fitted)
 
     @F.pandas_udf("array<double>")
+    @releasing
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         weights, start = shared.value
         for texts in batches:

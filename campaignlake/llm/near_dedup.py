@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlake.llm.components import components
-from campaignlake.llm.storage import stored
+from campaignlake.llm.storage import releasing, stored
 
 SHINGLE, BANDS, ROWS = 5, 32, 4
 PLACES = BANDS * ROWS
@@ -112,6 +112,7 @@ def _signed(docs: DataFrame) -> DataFrame:
     """
     schema = "node binary, size long, bands array<long>"
 
+    @releasing
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         for batch in batches:
@@ -133,6 +134,7 @@ def _signed(docs: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The ``pairs`` (``a, b``) whose texts are at least ``least`` similar."""
 
+    @releasing
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         leader, its = None, None
         for batch in batches:
@@ -236,6 +238,7 @@ def _rest_linked(members: DataFrame, texts: DataFrame, least: float) -> DataFram
         F.struct("band", F.least("block", "against").alias("low"), F.greatest("block", "against").alias("high")).alias("task"), "node", "root", "block"
     )
 
+    @releasing
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
         for _, group in groupby(rows, key=itemgetter(0)):

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from campaignlake.llm.pretokens import Vocabulary, encoder_of, vocabulary
+from campaignlake.llm.storage import releasing
 
 #: What a cut costs, in tokens of padding, where a sentence ends and in its midst.
 SENTENCE_CUT, HARD_CUT = 4, 32
@@ -149,6 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 1024) -> DataF
            ("start", "length", "token_ids", "doc_tokens", "sequence_id", "offset")]
     )
 
+    @releasing
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(shared)
         packer = Packer(ends, window, TaskContext.get().partitionId() << 33)

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campaignlake.llm.storage import releasing
+
 BLANKS = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 GRAM, BUCKETS = 4, 1 << 16
@@ -71,6 +73,7 @@ def gram_weights(docs: DataFrame, labels: DataFrame, most_trusted: int = 50_000)
     """
     trusted = pa.array(trusted_ids(labels, most_trusted))
 
+    @releasing
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
@@ -86,6 +89,7 @@ def gram_weights(docs: DataFrame, labels: DataFrame, most_trusted: int = 50_000)
                     counts[is_good] += np.bincount(np.concatenate(rest), minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
 
+    @releasing
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 * BUCKETS, np.int64)
         for batch in batches:
@@ -117,6 +121,7 @@ def text_verdict(docs: DataFrame, labels: DataFrame, least: float = -0.5, most_t
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     @F.pandas_udf(", ".join(f"{n} long" for n in names) + ", likeness double, base_failed boolean, kept boolean")
+    @releasing
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         weights = shared.value
         for texts in batches:

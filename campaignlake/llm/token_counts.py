@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlake.llm.pretokens import encoder_of, vocabulary
+from campaignlake.llm.storage import releasing
 
 
 def token_count(spark: SparkSession, text: str | Column, tokenizer: str) -> Column:
@@ -21,6 +22,7 @@ def token_count(spark: SparkSession, text: str | Column, tokenizer: str) -> Colu
     shared = spark.sparkContext.broadcast(vocabulary(tokenizer))
 
     @F.pandas_udf("long")
+    @releasing
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = encoder_of(shared)
         for texts in batches:
