@@ -26,6 +26,8 @@ from campaignlake.sources.io import workspace
 SKIPPABLE_MAGIC, SEEK_MAGIC = 0x184D2A5E, 0x8F92EAB1
 #: Plain bytes after which a frame, and frames after which a bundle, is closed.
 FRAME_BYTES, BUNDLE_FRAMES = 1 << 20, 256
+#: Frames that one task reads back.
+FRAMES_IN_A_TASK = 16
 #: Payloads of fewer bytes are never replaced by a reference.
 LEAST_REVISIT = 100
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -192,4 +194,6 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
                 yield pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
 
     frames = index.select("bundle", "frame").distinct()
+    # The index is small, so without a number Spark would read all archives in one task.
+    frames = frames.repartition(1 + frames.count() // FRAMES_IN_A_TASK)
     return frames.mapInPandas(read, "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string, payload binary")
