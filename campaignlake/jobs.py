@@ -17,6 +17,7 @@ from campaignlake.plans import (
     clients,
     estimates,
     identity,
+    idle,
     mailing,
     model,
     operations,
@@ -48,6 +49,7 @@ latest_client_contact = table_job(clients.latest_client_contact)
 latest_client_segment = table_job(clients.latest_client_segment)
 client_activity_features = table_job(clients.client_activity_features)
 client_identity_groups = table_job(identity.client_identity_groups)
+client_idle_forecast = table_job(idle.client_idle_forecast)
 
 # Campaigns
 campaign_performance_dashboard = table_job(campaigns.campaign_performance_dashboard)
