@@ -1,10 +1,7 @@
 """Mailing plans: the mailing base, its send schedule, campaign readiness,
 eligible-candidate counts and the offer-assignment generator.
 
-Campaign-to-offer links are taken from the assignments themselves: the offers
-of a campaign are those assigned within it, ranked by how often (then by
-offer id). The links are bounded by campaigns x offers, both fixed-size
-catalogues.
+The offers of a campaign and their priorities come from ``campaign_offers``.
 """
 
 from __future__ import annotations
@@ -30,11 +27,17 @@ LATE_SEND_HOUR = "16:00"
 SEGMENT_PRIORITY = {"vip": 1, "premium": 2, "salary": 3}
 
 
-def campaign_offer_links(client_offers: DataFrame) -> DataFrame:
-    """``campaign_id, offer_id, priority``: a campaign's offers, priority 1 = most assigned."""
-    counts = client_offers.groupBy("campaign_id", "offer_id").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("campaign_id").orderBy(F.col("n").desc(), F.col("offer_id").asc())
-    return counts.select("campaign_id", "offer_id", F.row_number().over(w).cast("int").alias("priority"))
+def campaign_offer_links(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``campaign_id, offer_id, priority``: the offers of each campaign, once each; priority 1 comes first.
+
+    Where an offer is linked to a campaign more than once, its best priority counts.
+    """
+    return (
+        tables["campaign_offers"]
+        .where(F.col("offer_id").isNotNull())
+        .groupBy("campaign_id", "offer_id")
+        .agg(F.min("priority").alias("priority"))
+    )
 
 
 def running_campaigns(campaigns: DataFrame, as_of: dt.date) -> DataFrame:
@@ -59,15 +62,15 @@ def mailing_channel() -> Column:
 def mailing_base(tables: Mapping[str, DataFrame], *, as_of: dt.date) -> DataFrame:
     """One planned mailing per active client: the running campaigns' first offer.
 
-    The offer is chosen once for all clients (priority, then offer id, then
-    campaign id) and must be active, else the base is empty. The winner is a
+    The offer is chosen once for all clients (priority, those without one
+    last, then offer id, then campaign id) and must be active, else the base is empty. The winner is a
     scalar subquery, so the client side is a plain projection with left joins
     to the profile score, newest segment and newest contact.
     """
-    links = campaign_offer_links(tables["client_offers"]).join(
+    links = campaign_offer_links(tables).join(
         running_campaigns(tables["campaigns"], as_of).select("campaign_id"), "campaign_id", "left_semi"
     )
-    winner = links.orderBy("priority", "offer_id", "campaign_id").limit(1).join(
+    winner = links.orderBy(F.col("priority").asc_nulls_last(), "offer_id", "campaign_id").limit(1).join(
         tables["offers"].where(F.col("is_active")).select("offer_id", "offer_name"), "offer_id"
     )
     chosen = winner.select(F.struct("campaign_id", "offer_id", "offer_name")).scalar()
@@ -132,7 +135,7 @@ def readiness(tables: Mapping[str, DataFrame], base: DataFrame, as_of: dt.date)
     """Readiness of each running campaign given a mailing base."""
     running = running_campaigns(tables["campaigns"], as_of).select("campaign_id", "campaign_name")
     co = tables["client_offers"]
-    offers_count = campaign_offer_links(co).groupBy("campaign_id").agg(F.count("offer_id").alias("offers_count"))
+    offers_count = campaign_offer_links(tables).groupBy("campaign_id").agg(F.count("offer_id").alias("offers_count"))
     mailing_clients = base.groupBy("campaign_id").agg(F.count_distinct("client_id").alias("mailing_clients_count"))
     reachable = (
         tables["client_contacts"]
@@ -148,17 +151,16 @@ def readiness(tables: Mapping[str, DataFrame], base: DataFrame, as_of: dt.date)
         .groupBy("campaign_id")
         .agg(F.count_distinct("client_id").alias("valid_contacts_count"))
     )
-    duplicates = (
+    past_due = (F.col("valid_until") < F.lit(as_of)) & ~F.col("offer_status").isin("accepted", "rejected")
+    assigned = (
         co.groupBy("campaign_id", "client_id", "offer_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(past_due).alias("past_due"))
         .groupBy("campaign_id")
-        .agg(F.sum(F.col("n") - 1).alias("duplicate_count"))
+        .agg(F.sum(F.col("n") - 1).alias("duplicate_count"), F.sum("past_due").alias("expired_offer_count"))
     )
-    past_due = (F.col("valid_until") < F.lit(as_of)) & ~F.col("offer_status").isin("accepted", "rejected")
-    expired = co.groupBy("campaign_id").agg(F.count_if(past_due).alias("expired_offer_count"))
     counts = ["offers_count", "mailing_clients_count", "valid_contacts_count", "duplicate_count", "expired_offer_count"]
     out = running
-    for part in (offers_count, mailing_clients, valid_contacts, duplicates, expired):
+    for part in (offers_count, mailing_clients, valid_contacts, assigned):
         out = out.join(part, "campaign_id", "left")
     out = out.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in counts})
     status = (

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlake.functions import iso_timestamp, safe_ratio
-from campaignlake.operators.pipeline_graph import TASK_PROFILES, TASKS, longest_paths, profiles_frame, task_levels
+from campaignlake.operators.pipeline_graph import EXPECTED_SECONDS, TASKS, longest_paths, task_levels
 from campaignlake.operators.runlog import latest_records, normalized_latest, recent_order, task_prefix
 
 STAGE_COLUMNS = ("extract_time_sec", "transform_time_sec", "load_time_sec")
@@ -106,7 +106,7 @@ def adaptive_parallelism_recommendation(tables: Mapping[str, DataFrame]) -> Data
 def _fallback_seconds() -> Column:
     """The fixed per-task duration estimate by task prefix; 0 for other tasks."""
     expr = F.lit(0.0)
-    for task, (_, _, seconds, _) in reversed(list(TASK_PROFILES.items())):
+    for task, seconds in reversed(list(EXPECTED_SECONDS.items())):
         expr = F.when(task_prefix() == task, F.lit(seconds)).otherwise(expr)
     return expr
 
@@ -265,24 +265,28 @@ def dependency_levels(tables: Mapping[str, DataFrame]) -> DataFrame:
 # ------------------------------------------------------- modelled scheduling
 
 
+def _profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The planner's assumptions, one row per task; the largest values where a task is listed twice."""
+    values = ("data_volume", "transformation_complexity", "sequential_time_sec", "parallelizable_fraction")
+    return tables["task_profiles"].groupBy("task_id").agg(*[F.max(c).alias(c) for c in values])
+
+
 def task_load_scores(
     tables: Mapping[str, DataFrame], *, alpha: float = 0.4, beta: float = 0.3, gamma: float = 0.3
 ) -> DataFrame:
     """Integral load per latest task record and the run's mean, max and imbalance.
 
-    ``L = alpha*volume + beta*complexity + gamma*forecast`` (each floored at 0)
-    from the static task profile and the duration forecast; imbalance
+    ``L = alpha*volume + beta*complexity + gamma*forecast`` (each floored at 0,
+    unknown ones 0) from ``task_profiles`` and the duration forecast; imbalance
     ``B = max/mean`` (0 when the mean is not positive).
     """
     log = _log(tables)
-    spark = log.sparkSession
     forecast = task_duration_forecast(tables).select("task_id", "forecast_sec")
     rows = (
         _graph_tasks(log)
-        .select("dag_run_id", "task_id", "task")
-        .join(F.broadcast(profiles_frame(spark)), "task")
+        .select("dag_run_id", "task_id")
+        .join(_profiles(tables), "task_id", "left")
         .join(forecast, "task_id", "left")
-        .withColumn("forecast_sec", F.coalesce("forecast_sec", "sequential_time_sec"))
     )
 
     def pos(c: str) -> Column:
@@ -307,30 +311,33 @@ def task_load_scores(
 
 
 def task_scaling_metrics(tables: Mapping[str, DataFrame], *, p_max: int = 8) -> DataFrame:
-    """Modelled speedup, efficiency and Amdahl speedup per latest task record.
-
-    ``T_seq = max(profile time, forecast)``; P from the load relative to the
-    run mean and the planned utilisation; ``T_par = T_seq / P``; speedup
-    ``T_seq/T_par``, efficiency ``S/P`` and Amdahl ``1/((1-q) + q/P)``. The
-    measured speedup divides ``T_seq`` by the logged run time.
+    """Speedup, efficiency and Amdahl speedup per latest task record.
+
+    ``T_seq`` is the task's time on one worker by ``task_profiles`` (the
+    forecast where that is unknown), ``T_par`` the forecast from its logged
+    run times. P follows from the load relative to the run mean and the
+    planned utilisation. Speedup is ``S = T_seq/T_par``, efficiency ``S/P``,
+    and Amdahl's bound ``1/((1-q) + q/P)`` with the parallel share q within 0
+    to 1, 0 if unknown. The measured speedup divides ``T_seq`` by the record's
+    own run time.
     """
     log = _log(tables)
-    spark = log.sparkSession
     loads = task_load_scores(tables)
     rec = _graph_tasks(log).select(
         "dag_run_id",
         "task_id",
-        "task",
         F.coalesce("total_execution_time_sec", F.lit(0.0)).alias("actual_sec"),
         F.coalesce("planned_cpu_utilization", F.lit(0.0)).alias("u_cpu"),
         F.coalesce("planned_ram_utilization", F.lit(0.0)).alias("u_ram"),
     )
-    rows = rec.join(loads, ["dag_run_id", "task_id"]).join(F.broadcast(profiles_frame(spark)), "task")
+    profiles = _profiles(tables).select("task_id", "sequential_time_sec", "parallelizable_fraction")
+    rows = rec.join(loads, ["dag_run_id", "task_id"]).join(profiles, "task_id", "left")
     _, p = sized_parallelism(F.col("task_load"), F.col("run_mean_load"), F.col("u_cpu"), F.col("u_ram"), p_max)
-    rows = rows.withColumn("parallelism", p).withColumn("t_seq", F.greatest("sequential_time_sec", "forecast_sec"))
-    rows = rows.withColumn("t_par", F.col("t_seq") / F.col("parallelism"))
+    rows = rows.withColumn("parallelism", p).withColumns(
+        {"t_seq": F.coalesce("sequential_time_sec", "forecast_sec"), "t_par": F.col("forecast_sec")}
+    )
     speedup = safe_ratio(F.col("t_seq"), F.col("t_par"))
-    q = F.least(F.greatest(F.col("parallel_fraction"), F.lit(0.0)), F.lit(1.0))
+    q = F.least(F.greatest(F.col("parallelizable_fraction"), F.lit(0.0)), F.lit(1.0))
     return rows.select(
         "dag_run_id",
         "task_id",
@@ -395,7 +402,7 @@ def pressure_cap(pressure: Column) -> Column:
 
 
 def run_summary(tables: Mapping[str, DataFrame], *, p_max: int = 8) -> DataFrame:
-    """Per run: sequential and modelled parallel time, their ratio, efficiency
+    """Per run: sequential and forecast parallel time, their ratio, efficiency
     over the rounded mean parallelism, mean Amdahl speedup, widest dependency
     level and concurrency headroom ``min(widest level, p_max, pressure cap)``."""
     log = _log(tables)

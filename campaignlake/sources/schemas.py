@@ -105,6 +105,19 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 
 SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
 
+# Small tables that people keep by hand to plan campaigns and batches. Loads
+# and row counts cover the tables above only.
+SOURCE_SCHEMAS |= {
+    "campaign_offers": _schema(
+        "campaign_offer_id bigint, campaign_id bigint, offer_id bigint, "
+        "priority int, created_at timestamp"
+    ),
+    "task_profiles": _schema(
+        "task_id string, data_volume double, transformation_complexity double, "
+        "sequential_time_sec double, parallelizable_fraction double"
+    ),
+}
+
 # Typed run-metrics table: the raw log's columns with a parsed execution date.
 RUN_METRICS_SCHEMA: T.StructType = T.StructType(
     [

@@ -149,7 +149,12 @@ def _mailing_tables(spark, offer_active=True, extra_offers=()):
         spark,
         bank_clients=[CLIENT],
         campaigns=[{"campaign_id": 50, "campaign_name": "c", "campaign_type": "t", "start_date": day(-10), "end_date": day(10), "status": "active"}],
-        offers=[{"offer_id": 7, "product_id": 10, "offer_name": "o", "is_active": offer_active}],
+        offers=[{"offer_id": i, "product_id": 10, "offer_name": "o", "is_active": offer_active} for i in (7, 8, 9)],
+        # Offer 8 is assigned to nobody, offer 9 has no priority, and campaign 51 isn't running.
+        campaign_offers=[
+            {"campaign_offer_id": i, "campaign_id": campaign, "offer_id": offer, "priority": priority}
+            for i, (campaign, offer, priority) in enumerate([(50, 7, 2), (50, 8, 3), (50, 8, 1), (50, 9, None), (51, 9, 1)])
+        ],
         client_offers=[
             {"client_offer_id": 1, "client_id": 1, "offer_id": 7, "campaign_id": 50, "offer_status": "sent", "valid_until": day(30)},
             *extra_offers,
@@ -160,7 +165,7 @@ def _mailing_tables(spark, offer_active=True, extra_offers=()):
 
 def test_readiness_ready_then_warning(spark):
     ready = mailing.campaign_readiness_check(_mailing_tables(spark), as_of=AS_OF).collect()
-    assert [r["readiness_status"] for r in ready] == ["ready"]
+    assert [(r["readiness_status"], r["offers_count"]) for r in ready] == [("ready", 3)]
     dup = {"client_offer_id": 2, "client_id": 1, "offer_id": 7, "campaign_id": 50, "offer_status": "expired", "valid_until": day(-5)}
     t = _mailing_tables(spark, extra_offers=[dup])
     row = mailing.campaign_readiness_check(t, as_of=AS_OF).collect()[0]
@@ -168,6 +173,11 @@ def test_readiness_ready_then_warning(spark):
     assert campaigns.expired_offer_cleanup_candidate(t, as_of=AS_OF).count() == 0
 
 
+def test_the_offer_of_best_priority_is_mailed(spark):
+    base = mailing.mailing_base(_mailing_tables(spark), as_of=AS_OF).collect()
+    assert [(r["client_id"], r["campaign_id"], r["offer_id"], r["channel"]) for r in base] == [(1, 50, 8, "email")]
+
+
 def test_inactive_winning_offer_empties_mailing_base_and_fails_gate(spark):
     t = _mailing_tables(spark, offer_active=False)
     assert mailing.mailing_base(t, as_of=AS_OF).count() == 0
