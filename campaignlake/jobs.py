@@ -8,14 +8,18 @@ and return what they stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from campaignlake import AS_OF
 from campaignlake.plans import (
     archive,
     audiences,
     campaigns,
     clients,
     estimates,
+    expiry,
     identity,
     idle,
     mailing,
@@ -58,7 +62,6 @@ delivery_failure_analysis = table_job(campaigns.delivery_failure_analysis)
 duplicate_client_offers = table_job(campaigns.duplicate_client_offers)
 expired_offer_cleanup_candidate = table_job(campaigns.expired_offer_cleanup_candidate)
 campaign_event_funnel = table_job(campaigns.campaign_event_funnel)
-offer_status_expiry_merge = table_job(campaigns.offer_status_expiry_merge)
 conversion_by_past_segment = table_job(responses.conversion_by_past_segment)
 campaign_app_response = table_job(responses.campaign_app_response)
 
@@ -155,6 +158,10 @@ def client_audience_membership(spark: SparkSession, root: str, **params) -> Data
     return runs.client_audience_membership(spark, root, workspace(spark, "client_audience_membership"), **params)
 
 
+def offer_status_expiry_merge(spark: SparkSession, root: str, *, as_of: dt.date = AS_OF) -> DataFrame:
+    return expiry.offer_status_expiry_merge(Tables(spark, root), workspace(spark, "offer_status_expiry_merge"), as_of=as_of)
+
+
 def event_archive_load(spark: SparkSession, root: str) -> DataFrame:
     return archive.event_archive_load(Tables(spark, root), workspace(spark, "event_archive_load"))
 

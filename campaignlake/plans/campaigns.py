@@ -204,7 +204,7 @@ def duplicate_client_offers(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def expires_now(as_of: dt.date) -> F.Column:
+def expires_now(as_of: dt.date | F.Column) -> F.Column:
     """Past ``valid_until`` with a non-null status other than accepted, rejected or expired."""
     return (F.col("valid_until") < F.lit(as_of)) & F.col("offer_status").isNotNull() & ~F.col("offer_status").isin(
         list(CLOSED_STATUSES)
@@ -216,24 +216,3 @@ def expired_offer_cleanup_candidate(tables: Mapping[str, DataFrame], *, as_of: d
     return tables["client_offers"].where(expires_now(as_of)).select(
         "client_offer_id", "client_id", "offer_id", "campaign_id", "valid_until", F.lit("expired").alias("new_offer_status")
     )
-
-
-def apply_offer_expiry(client_offers: DataFrame, as_of: dt.date) -> DataFrame:
-    """The assignment table with past-due open rows set to ``expired``; all columns kept.
-
-    Idempotent: a second application with the same ``as_of`` changes nothing,
-    since expired rows no longer qualify.
-    """
-    return client_offers.withColumn(
-        "offer_status", F.when(expires_now(as_of), F.lit("expired")).otherwise(F.col("offer_status"))
-    )
-
-
-def offer_status_expiry_merge(tables: Mapping[str, DataFrame], *, as_of: dt.date) -> DataFrame:
-    """Per assignment, its status after the expiry merge and whether it expired now."""
-    co = tables["client_offers"]
-    return co.select(
-        "client_offer_id",
-        F.when(expires_now(as_of), F.lit("expired")).otherwise(F.col("offer_status")).alias("offer_status"),
-        F.coalesce(expires_now(as_of), F.lit(False)).alias("expired_now"),
-    )

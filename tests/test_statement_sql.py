@@ -4,21 +4,10 @@ import os
 
 import pytest
 
-from campaignlake import AS_OF
-from campaignlake.plans.base import table_job
+from campaignlake import AS_OF, jobs
 from campaignlake.plans.sql import available, statement_sql
-from campaignlake.plans import audiences, campaigns, clients, mailing, operations, reports
 from tests.compare import compare, duckdb_over
 
-MODULES = (audiences, clients, campaigns, mailing, reports, operations)
-
-
-def mart(name):
-    for m in MODULES:
-        if hasattr(m, name):
-            return getattr(m, name)
-    raise LookupError(name)
-
 
 @pytest.fixture(scope="module")
 def connections(data_root):
@@ -28,7 +17,7 @@ def connections(data_root):
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", available())
 def test_matches_statement_sql(spark, data_root, connections, sf, name):
-    df = table_job(mart(name))(spark, os.path.join(data_root, sf))
+    df = getattr(jobs, name)(spark, os.path.join(data_root, sf))
     ok, diff = compare(df, statement_sql(name, AS_OF), connections[sf])
     assert ok, diff
 
@@ -36,4 +25,4 @@ def test_matches_statement_sql(spark, data_root, connections, sf, name):
 def test_results_are_not_empty(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     for name in ("client_profile_scoring", "credit_campaign_target_audience", "campaign_performance_dashboard", "critical_path"):
-        assert table_job(mart(name))(spark, root).count() > 0, name
+        assert getattr(jobs, name)(spark, root).count() > 0, name
