@@ -53,7 +53,6 @@ latest_client_contact = table_job(clients.latest_client_contact)
 latest_client_segment = table_job(clients.latest_client_segment)
 client_activity_features = table_job(clients.client_activity_features)
 client_identity_groups = table_job(identity.client_identity_groups)
-client_idle_forecast = table_job(idle.client_idle_forecast)
 
 # Campaigns
 campaign_performance_dashboard = table_job(campaigns.campaign_performance_dashboard)
@@ -158,6 +157,10 @@ def client_audience_membership(spark: SparkSession, root: str, **params) -> Data
     return runs.client_audience_membership(spark, root, workspace(spark, "client_audience_membership"), **params)
 
 
+def client_idle_forecast(spark: SparkSession, root: str, *, as_of: dt.date = idle.FORECAST_FROM) -> DataFrame:
+    return idle.client_idle_forecast(Tables(spark, root), as_of=as_of)
+
+
 def offer_status_expiry_merge(spark: SparkSession, root: str, *, as_of: dt.date = AS_OF) -> DataFrame:
     return expiry.offer_status_expiry_merge(Tables(spark, root), workspace(spark, "offer_status_expiry_merge"), as_of=as_of)
 

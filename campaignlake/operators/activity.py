@@ -14,6 +14,8 @@ id.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -91,6 +93,8 @@ def client_transaction_measures(
         df = tables["account_transactions"]
         df = df if since is None else df.where(F.col("transaction_date") >= since)
         rows = df.select("transaction_id", "client_product_id", *[expr.alias(name) for name, (_, expr) in measures.items()])
+        # Transactions that no measure counts, such as unsuccessful ones, stay out of the shuffle.
+        rows = rows.where(functools.reduce(operator.or_, [F.col(name).isNotNull() for name in measures]))
         if any(kind in ("sum", "count") for kind, _ in measures.values()):
             # Measures are evaluated per row before de-duplication (copies are identical),
             # so the distinct runs over fixed-width columns only; max and min need none.

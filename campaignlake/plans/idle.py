@@ -28,6 +28,9 @@ from campaignlake.sources.io import checkpointed
 # Days of history that features look back over before a cut-off date.
 WINDOWS = (30, 90, 180, 365, 730)
 
+FORECAST_FROM = dt.date(2026, 11, 1)
+"""Default date of the forecast: the last month's start with 60 days on record after it, to hold it against."""
+
 
 def activity_days(tables: Mapping[str, DataFrame], before: dt.date) -> DataFrame:
     """``client_id, day``: the days before ``before`` on which each client was active, once each."""

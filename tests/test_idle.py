@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from campaignlake import AS_OF
+from campaignlake.plans.idle import FORECAST_FROM as AS_OF
 from campaignlake.plans.idle import client_idle_forecast, idle_features
 from campaignlake.sources import Tables
 from campaignlake.sources.schemas import SOURCE_SCHEMAS
